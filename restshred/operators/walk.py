@@ -20,6 +20,13 @@ Node columns
   vtype, kind   Spark type name and JSON kind of the value
   text          scalar as text (NULL for containers and JSON null)
   size          number of members of an object or elements of an array
+  shape         one letter per step, ``k`` for a key and ``i`` for a position:
+                ``y[2].a.b[0]`` has shape ``kikki``
+  rel_keys      object keys from the nearest enclosing element (or record) down
+  anchor_table, parent_anchor_table
+                table_path of ``anchor`` / ``parent_anchor`` ('' = the record)
+  parent_scalar_only
+                the parent is an array whose elements are all scalars or nulls
 """
 
 from __future__ import annotations
@@ -32,7 +39,13 @@ from restshred.session import materialize
 
 NODE_COLUMNS = [
     "path", "spath", "table_path", "depth", "array_steps", "key", "idx", "via_index",
-    "anchor", "parent_anchor", "parent_path", "vtype", "kind", "text", "size",
+    "anchor", "parent_anchor", "parent_path", "vtype", "kind", "text", "size", "shape",
+    "rel_keys", "anchor_table", "parent_anchor_table", "parent_scalar_only",
+]
+
+_CARRIED = [
+    "path", "spath", "table_path", "depth", "array_steps", "via_index", "anchor", "shape",
+    "rel_keys", "anchor_table", "scalar_only",
 ]
 
 
@@ -50,6 +63,8 @@ def _node_shape(df: DataFrame, value_col: str, keep_value: bool, array_json: boo
             F.when(is_arr, F.size(jsonv.as_array(v))).when(is_obj, F.size(F.map_keys(jsonv.as_object(v)))).cast("int"),
         )
     )
+    containers = F.exists(jsonv.as_array(v), lambda e: F.schema_of_variant(e).rlike("^(OBJECT|ARRAY)"))
+    out = out.withColumn("scalar_only", F.when(is_arr, ~containers).otherwise(F.lit(False)))
     if array_json:
         out = out.withColumn("array_json", F.when(is_arr & (F.col("array_steps") == 0), F.to_json(v)))
     # Only non-empty containers are expanded further; scalars drop their value.
@@ -87,6 +102,10 @@ def walk(
         F.lit(0).alias("array_steps"),
         F.lit(False).alias("via_index"),
         F.lit("").alias("anchor"),
+        F.lit("").alias("shape"),
+        F.array().cast("array<string>").alias("rel_keys"),
+        F.lit("").alias("anchor_table"),
+        F.lit(False).alias("scalar_only"),
         F.col(col).alias("v"),
     ).filter(F.col("v").isNotNull())
     levels: list[DataFrame] = []
@@ -121,13 +140,18 @@ def walk(
             .otherwise(F.col("anchor")).alias("anchor"),
             F.col("anchor").alias("parent_anchor"),
             F.col("path").alias("parent_path"),
+            F.concat(F.col("shape"), F.when(is_idx, F.lit("i")).otherwise(F.lit("k"))).alias("shape"),
+            F.when(is_idx, F.array().cast("array<string>")).otherwise(F.concat(F.col("rel_keys"), F.array(key))).alias("rel_keys"),
+            F.col("anchor_table").alias("parent_anchor_table"),
+            F.col("scalar_only").alias("parent_scalar_only"),
             F.col("_cv"),
         )
-        level = materialize(_node_shape(child, "_cv", keep_value, array_json))
-        levels.append(level.drop("v"))
-        frontier = level.filter(F.col("v").isNotNull()).select(
-            *key_cols, "path", "spath", "table_path", "depth", "array_steps", "via_index", "anchor", "v"
+        child = child.withColumn(
+            "anchor_table", F.when(F.col("via_index"), F.col("table_path")).otherwise(F.col("parent_anchor_table"))
         )
+        level = materialize(_node_shape(child, "_cv", keep_value, array_json))
+        levels.append(level.drop("v", "scalar_only"))
+        frontier = level.filter(F.col("v").isNotNull()).select(*key_cols, *_CARRIED, "v")
         if frontier.isEmpty():
             break
     if not levels:
