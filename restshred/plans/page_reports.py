@@ -53,7 +53,7 @@ def _integer_value(v):
     t = jsonv.variant_type(v)
     text = F.try_variant_get(v, "$", "string")
     as_int = F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), text.try_cast("long"))
-    digits = F.when((t == "STRING") & text.rlike(r"^\s*[0-9]+\s*$"), F.trim(text, r" \t\n\r\f").try_cast("long"))
+    digits = F.when((t == "STRING") & text.rlike(r"^\s*[0-9]+\s*$"), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("long"))
     return F.coalesce(as_int, digits)
 
 
