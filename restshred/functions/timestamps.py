@@ -34,3 +34,20 @@ def to_utc_instant(c: Column) -> Column:
     )
     instant = F.timestamp_micros(F.unix_micros(local) + micros - offset_min * F.lit(60_000_000))
     return F.when(is_zoned_timestamp(c), instant)
+
+
+def to_utc_instant_sql(c: str) -> str:
+    """SQL text of ``to_utc_instant`` for a string expression ``c`` (one parse, no Column calls)."""
+    pattern = ZONED_TIMESTAMP_PATTERN.replace("\\", "\\\\")
+    matches = (
+        f"coalesce(({c}) RLIKE '{pattern}' AND try_to_timestamp(substring({c}, 1, 10), 'yyyy-MM-dd') IS NOT NULL, false)"
+    )
+    local = f"try_to_timestamp(substring({c}, 1, 19), 'yyyy-MM-dd\\'T\\'HH:mm:ss')"
+    frac = f"regexp_extract({c}, '^.{{19}}\\\\.([0-9]+)', 1)"
+    micros = f"CASE WHEN {frac} = '' THEN 0 ELSE CAST(rpad(substring({frac}, 1, 6), 6, '0') AS BIGINT) END"
+    zone = f"regexp_extract({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1)"
+    offset = (
+        f"CASE WHEN {zone} = 'Z' THEN 0 ELSE (CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substring({zone}, 2, 2) AS BIGINT) * 60 + CAST(substring({zone}, 5, 2) AS BIGINT)) END"
+    )
+    return f"CASE WHEN {matches} THEN timestamp_micros(unix_micros({local}) + {micros} - ({offset}) * 60000000) END"

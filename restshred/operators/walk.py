@@ -69,7 +69,9 @@ def _node_shape(df: DataFrame, value_col: str, keep_value: bool, array_json: boo
         out = out.withColumn("array_json", F.when(is_arr & (F.col("array_steps") == 0), F.to_json(v)))
     # Only non-empty containers are expanded further; scalars drop their value.
     keep = (is_obj | is_arr) & (F.col("size") > 0)
-    if keep_value:
+    if keep_value == "elements":
+        out = out.withColumn("value", F.when(F.col("via_index"), v))
+    elif keep_value:
         out = out.withColumn("value", v)
     out = out.withColumn("v", F.when(keep, v))
     if value_col != "v":
@@ -82,14 +84,14 @@ def walk(
     key_cols: list[str],
     col: str = "rec",
     max_depth: int | None = None,
-    keep_value: bool = False,
+    keep_value: bool | str = False,
     array_json: bool = False,
 ) -> DataFrame:
     """Every node below the records in ``col``, one row per node (see module doc).
 
     ``key_cols`` identify a record and are carried to every node. ``max_depth`` stops
     the walk early (1 = top-level members only). ``keep_value`` keeps each node's
-    variant in ``value``; ``array_json`` adds the JSON text of arrays reached through
+    variant in ``value`` (``"elements"``: array elements only); ``array_json`` adds the JSON text of arrays reached through
     objects only.
     """
     spark = records.sparkSession
