@@ -68,12 +68,15 @@ def _dedupe_names(names: list[str], reserved: set[str]) -> list[str]:
     return out
 
 
-def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, booleans_as_text: bool = False) -> TableSet:
+def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, booleans_as_text: bool | set[str] = False) -> TableSet:
     """Shred object records (``endpoint_id, request_id, pos, run_id, rec``) into tables.
 
     ``endpoint_names`` maps endpoint_id to the root name ``E``. ``work_dir`` receives
     the element values partitioned by table (a folder the caller owns).
+    ``booleans_as_text`` writes booleans as 'true'/'false' text, for all endpoints
+    or for the endpoint ids in a set.
     """
+    text_bools = booleans_as_text if isinstance(booleans_as_text, set) else None
     spark = records.sparkSession
     nodes = walk(records.select(*REC, "rec"), REC, keep_value="elements")
     names = endpoint_names.select("endpoint_id", "E")
@@ -118,7 +121,8 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
         src = recs.filter(F.col("endpoint_id") == ep)
         keyed = src.withColumn("_gid", K.root_key(F.col("endpoint_id"), F.col("request_id"), F.col("pos")))
         base = [f"_gid AS {_sql_ident(E + '_GID')}", "E AS TABLEPREFIX"]
-        exprs = base + _value_columns(by_anchor.get((ep, ""), []), "rec", {f"{E}_GID", "TABLEPREFIX"}, booleans_as_text)
+        bools = (ep in text_bools) if text_bools is not None else booleans_as_text
+        exprs = base + _value_columns(by_anchor.get((ep, ""), []), "rec", {f"{E}_GID", "TABLEPREFIX"}, bools)
         out.tables[(ep, E)] = _with_timestamps(keyed, exprs)
         out.parents[(ep, E)] = None
     for r in sorted(table_rows, key=lambda r: (r.endpoint_id, r.table_name)):
@@ -126,6 +130,7 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
         table_path = r.table_path
         src = stored.filter((F.col("endpoint_id") == ep) & (F.col("table_name") == name))
         own, par = f"{name}_GID", f"{parent}_GID"
+        bools = (ep in text_bools) if text_bools is not None else booleans_as_text
         base = [f"gid AS {_sql_ident(own)}", f"parent_gid AS {_sql_ident(par)}"]
         reserved = {own, par}
         kinds = value_kinds.get((ep, name), set())
@@ -133,9 +138,9 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
         if kinds - {"null"} or not kinds:
             t = _column_type(kinds)
             reserved.add("VALUE")
-            value_col = [f"{_typed_sql('value', 'text', t, False, booleans_as_text)} AS VALUE"]
+            value_col = [f"{_typed_sql('value', 'text', t, False, bools)} AS VALUE"]
         cols_for = by_anchor.get((ep, table_path), [])
-        exprs = base + value_col + _value_columns(cols_for, "value", reserved, booleans_as_text)
+        exprs = base + value_col + _value_columns(cols_for, "value", reserved, bools)
         out.tables[(ep, name)] = _with_timestamps(src, exprs)
         out.parents[(ep, name)] = parent
         out.row_counts[(ep, name)] = r.n

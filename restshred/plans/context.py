@@ -25,9 +25,17 @@ RUN_LIST_LIMIT = 10_000
 
 
 class Extraction:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    """Derivations over one folder of recorded tables.
+
+    ``pages`` and ``runs`` replace ``api_pages`` and ``fetch_runs`` when given, e.g.
+    with the pages landed so far by a stream and the runs it has seen complete.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, pages: DataFrame | None = None, runs: DataFrame | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
+        self._pages_override = pages
+        self._runs_override = runs
 
     @cached_property
     def configs(self) -> DataFrame:
@@ -35,11 +43,11 @@ class Extraction:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return self.t.fetch_runs
+        return self._runs_override if self._runs_override is not None else self.t.fetch_runs
 
     @cached_property
     def raw_pages(self) -> DataFrame:
-        return self.t.api_pages
+        return self._pages_override if self._pages_override is not None else self.t.api_pages
 
     def pages(self, columns: list[str] | None = None) -> DataFrame:
         """One row per request_id, optionally pruned to ``columns`` before the shuffle."""

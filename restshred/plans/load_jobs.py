@@ -94,19 +94,27 @@ def _log(records, database, schema, table):
     return f"{records} record(s) written to {database}_{schema}_{table}"
 
 
-def load_tables(x: Extraction, dest: Destinations, ts: TableSet, csv_only: bool = False, batched_root: bool = False) -> list[tuple]:
-    """Replace (or export) every table of ``ts``; append audit rows; return (endpoint, run, table, rows)."""
+def load_tables(
+    x: Extraction, dest: Destinations, ts: TableSet, csv_only: bool | set[str] = False, batched_root: bool | set[str] = False
+) -> list[tuple]:
+    """Replace (or export) every table of ``ts``; append audit rows; return (endpoint, run, table, rows).
+
+    ``csv_only`` and ``batched_root`` apply to every endpoint, or to the ids in a set.
+    """
     spark = x.spark
     cfg = _config_rows(x)
     expected = _counts(ts)
 
+    def applies(flag, ep):
+        return ep in flag if isinstance(flag, set) else bool(flag)
+
     def load(item):
         (ep, name), df = item
         c = cfg[ep]
-        if csv_only:
+        if applies(csv_only, ep):
             FS.export_csv(df, f"{dest.exports}/{c.tagCustomerID}/{c.tagAPIID}/endpoints/{name}.csv")
             return (ep, ts.run_ids[ep], name, expected[(ep, name)])
-        if batched_root and ts.parents[(ep, name)] is None:
+        if applies(batched_root, ep) and ts.parents[(ep, name)] is None:
             rows = append_batches(df, dest, c.database, c.schema, name)
             return (ep, ts.run_ids[ep], name, sum(r[1] for r in rows))
         n = WH.replace_table(df, dest.warehouse, c.database, c.schema, name, expected[(ep, name)])
@@ -154,6 +162,42 @@ def _landing_rows(x: Extraction, pages: DataFrame) -> DataFrame:
     return join_small(pages, cfg, "endpoint_id", "left")
 
 
+def extract_endpoints(x: Extraction, dest: Destinations, families: dict[str, str], csv_endpoints: set[str] | None = None) -> list[tuple]:
+    """Land, quarantine, shred and load the loaded runs of several endpoints at once.
+
+    ``families`` maps endpoint id to its pagination; each endpoint's records come from
+    the pages its family's paging reaches, and all of them are shredded by one walk.
+    """
+    if not families:
+        return []
+    ids = sorted(families)
+    _land_and_quarantine(x, dest, ids)
+    parts = [
+        loaded_object_records(x, sorted(e for e in ids if families[e] == fam), fam)
+        for fam in sorted(set(families.values()))
+    ]
+    recs = parts[0]
+    for p in parts[1:]:
+        recs = recs.unionByName(p)
+    fixed = {e for e in ids if families[e] == "static_limit"}
+    ts = shred_tables(recs, x.endpoint_names, dest.work(), booleans_as_text=fixed)
+    return load_tables(x, dest, ts, csv_only=csv_endpoints or set(), batched_root=fixed)
+
+
+def extract_family(x: Extraction, dest: Destinations, pagination: str, endpoint_ids: list[str], csv_only: bool = False) -> list[tuple]:
+    """Land, quarantine, shred and load the loaded runs of ``endpoint_ids`` (one family)."""
+    return extract_endpoints(x, dest, {e: pagination for e in endpoint_ids}, set(endpoint_ids) if csv_only else None)
+
+
+def family_endpoints(x: Extraction, pagination: str, destination: str | None = None) -> list[str]:
+    """Endpoints of a family that have a loaded run (one small config row each)."""
+    eps = x.configs.filter(F.col("pagination") == pagination)
+    if destination == "Tableau":
+        eps = eps.filter(F.col("destinationType") == "Tableau")
+    loaded = {r.endpoint_id for r in x.loaded_runs.select("endpoint_id").collect()}
+    return sorted(r.endpointID for r in eps.select("endpointID").collect() if r.endpointID in loaded)
+
+
 def run_family(spark: SparkSession, tables_dir: str, pagination: str, destination: str | None = None, root: str | None = None) -> DataFrame:
     """Whole extraction job of every endpoint of one pagination family, replayed from pages.
 
@@ -165,18 +209,9 @@ def run_family(spark: SparkSession, tables_dir: str, pagination: str, destinatio
     """
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark, root)
-    eps = x.configs.filter(F.col("pagination") == pagination)
-    if destination == "Tableau":
-        eps = eps.filter(F.col("destinationType") == "Tableau")
-    loaded = {r.endpoint_id for r in x.loaded_runs.select("endpoint_id").collect()}
-    ids = sorted(r.endpointID for r in eps.select("endpointID").collect() if r.endpointID in loaded)
-    schema = "endpoint_id string, run_id bigint, table_name string, row_count bigint"
-    if not ids:
-        return spark.createDataFrame([], schema)
-    _land_and_quarantine(x, dest, ids)
-    ts = shred_loaded(x, dest, ids, pagination, booleans_as_text=(pagination == "static_limit"))
-    results = load_tables(x, dest, ts, csv_only=(destination == "Tableau"), batched_root=(pagination == "static_limit"))
-    return spark.createDataFrame(results, schema)
+    ids = family_endpoints(x, pagination, destination)
+    results = extract_family(x, dest, pagination, ids, csv_only=(destination == "Tableau"))
+    return spark.createDataFrame(results, "endpoint_id string, run_id bigint, table_name string, row_count bigint")
 
 
 def endpoint_offset_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,56 +246,39 @@ def endpoint_csv_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole extraction of CSV-destination endpoints, every table written as customer/api/endpoints/TABLE.csv."""
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark)
-    parts = []
-    for pag in ("offset", "next_link", "static_limit", "unpaged", "lookup"):
-        out = run_family(spark, tables_dir, pag, destination="Tableau", root=dest.root)
-        parts.append(out)
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    cfg = x.configs.select(F.col("endpointID").alias("endpoint_id"), "tagCustomerID", "tagAPIID")
-    return res.join(cfg, "endpoint_id").select(
-        "endpoint_id", "run_id",
-        F.concat_ws("/", "tagCustomerID", "tagAPIID", F.lit("endpoints"), F.concat(F.col("table_name"), F.lit(".csv"))).alias("path"),
-        "row_count",
-    )
+    eps = x.configs.filter(F.col("destinationType") == "Tableau").select("endpointID", "pagination", "tagCustomerID", "tagAPIID").collect()
+    loaded = {r.endpoint_id for r in x.loaded_runs.select("endpoint_id").collect()}
+    families = {r.endpointID: r.pagination for r in eps if r.endpointID in loaded}
+    results = extract_endpoints(x, dest, families, set(families))
+    cfg = {r.endpointID: r for r in eps}
+    rows = [(ep, run, f"{cfg[ep].tagCustomerID}/{cfg[ep].tagAPIID}/endpoints/{name}.csv", n) for ep, run, name, n in results]
+    return spark.createDataFrame(rows, "endpoint_id string, run_id bigint, path string, row_count bigint")
 
 
 def catalog_sync_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every active endpoint extracted by its own family, one manifest published after all loads.
 
-    A failing family is retried endpoint by endpoint so one broken endpoint does not
-    stop the others.
+    All endpoints are shredded together; if that fails, each endpoint is retried on
+    its own so one broken endpoint does not stop the others.
     """
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark)
     active = x.configs.filter(F.col("active")).select("endpointID", "pagination", "destinationType").collect()
-    loaded = {r.endpoint_id: r.run_id for r in x.loaded_runs.collect()}
-    schema = "endpoint_id string, pagination string, run_id bigint, table_name string, row_count bigint"
-    rows = []
-    for pag in sorted({r.pagination for r in active}):
-        for tableau in (False, True):
-            ids = sorted(r.endpointID for r in active if r.pagination == pag and (r.destinationType == "Tableau") == tableau and r.endpointID in loaded)
-            if not ids:
+    loaded = {r.endpoint_id for r in x.loaded_runs.select("endpoint_id").collect()}
+    families = {r.endpointID: r.pagination for r in active if r.endpointID in loaded}
+    csv_eps = {r.endpointID for r in active if r.destinationType == "Tableau"}
+    try:
+        results = extract_endpoints(x, dest, families, csv_eps)
+    except Exception:
+        results = []
+        for ep in sorted(families):
+            try:
+                results += extract_endpoints(x, dest, {ep: families[ep]}, csv_eps & {ep})
+            except Exception:
                 continue
-            groups = [ids]
-            for attempt, group_list in enumerate((groups, [[i] for i in ids])):
-                failed = False
-                for group in group_list:
-                    try:
-                        _land_and_quarantine(x, dest, group)
-                        ts = shred_loaded(x, dest, group, pag, booleans_as_text=(pag == "static_limit"))
-                        res = load_tables(x, dest, ts, csv_only=tableau, batched_root=(pag == "static_limit"))
-                        rows += [(ep, pag, run, name, n) for ep, run, name, n in res]
-                    except Exception:
-                        failed = True
-                        if attempt == 1:
-                            continue
-                        break
-                if not failed:
-                    break
-    manifest = spark.createDataFrame(rows, schema)
-    manifest.write.mode("overwrite").parquet(f"{dest.root}/catalog_manifest")
+    rows = [(ep, families[ep], run, name, n) for ep, run, name, n in results]
+    schema = "endpoint_id string, pagination string, run_id bigint, table_name string, row_count bigint"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{dest.root}/catalog_manifest")
     return spark.read.parquet(f"{dest.root}/catalog_manifest")
 
 
