@@ -85,3 +85,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "spark.restshred.pyFilesShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for Arrow/pandas UDF paths).
+
+    The package folder is zipped once per session and added with ``addPyFile``,
+    which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="restshred-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "restshred"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
