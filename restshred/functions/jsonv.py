@@ -47,6 +47,12 @@ def kind(v: Column) -> Column:
     return kind_from_type(variant_type(v))
 
 
+def json_type(v: Column) -> Column:
+    """JSON type of a value as records report it: integers and other numbers are both 'number'."""
+    k = kind(v)
+    return F.when(k == "integer", F.lit("number")).otherwise(k)
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for any other value."""
     return F.try_variant_get(v, "$", "array<variant>")

@@ -94,9 +94,10 @@ def split_records(ok_pages: DataFrame) -> DataFrame:
 def with_record_shape(df: DataFrame, col: str = "rec") -> DataFrame:
     """Add ``record_type`` and ``n_keys`` (distinct top-level keys of an object)."""
     t = jsonv.variant_type(F.col(col))
+    kind = jsonv.kind_from_type(F.col("_t"))
     return df.withColumn("_t", t).select(
         "*",
-        jsonv.kind_from_type(F.col("_t")).alias("record_type"),
+        F.when(kind == "integer", F.lit("number")).otherwise(kind).alias("record_type"),
         F.when(F.col("_t").startswith("OBJECT"), F.size(F.map_keys(jsonv.as_object(F.col(col))))).cast("int").alias("n_keys"),
     ).drop("_t")
 
@@ -147,7 +148,7 @@ def unwrap_all_arrays(pages: DataFrame) -> DataFrame:
     keyed = pages.select(*[c for c in pages.columns if c != "v"], F.explode(members).alias("array_key", "_val"))
     arr = jsonv.as_array(F.col("_val"))
     out = keyed.select(*[c for c in keyed.columns if c != "_val"], F.posexplode(arr).alias("pos", "rec"))
-    return out.withColumn("record_type", jsonv.kind(F.col("rec")))
+    return out.withColumn("record_type", jsonv.json_type(F.col("rec")))
 
 
 def run_record_counts(records: DataFrame) -> DataFrame:
