@@ -181,3 +181,33 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_small(picked, active, "endpoint_id", "inner").select(
         "endpoint_id", "customer", "api", "pagination", "run_id", "request_id", "page_no", "status"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs
+# above whose results plain SQL states exactly.
+
+LANDING_LATENCY_SQL = """
+SELECT endpoint_id, count(*) AS pages,
+       count(*) FILTER (WHERE delay > 3600) AS late_pages,
+       CAST(max(delay) AS DOUBLE) AS max_delay_s
+FROM (SELECT DISTINCT ON (request_id) endpoint_id,
+             (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS delay
+      FROM api_pages)
+GROUP BY endpoint_id
+"""
+
+REDELIVERED_PAGES_SQL = """
+SELECT run_id, any_value(endpoint_id) AS endpoint_id, count(*) AS deliveries,
+       count(DISTINCT request_id) AS distinct_pages, count(*) - count(DISTINCT request_id) AS repeats
+FROM api_pages GROUP BY run_id
+"""
+
+LATEST_RUN_PAGES_SQL = """
+WITH active AS (SELECT endpointID AS endpoint_id, tagCustomerID AS customer, tagAPIID AS api, pagination
+                FROM endpoint_configs WHERE active),
+latest AS (SELECT endpoint_id, arg_max(run_id, (started_at, run_id)) AS run_id
+           FROM fetch_runs WHERE endpoint_id IN (SELECT endpoint_id FROM active) GROUP BY endpoint_id),
+pages AS (SELECT DISTINCT ON (request_id) request_id, run_id, endpoint_id, page_no, status FROM api_pages)
+SELECT p.endpoint_id, a.customer, a.api, a.pagination, p.run_id, p.request_id, p.page_no, p.status
+FROM pages p JOIN latest l USING (endpoint_id, run_id) JOIN active a USING (endpoint_id)
+"""

@@ -125,3 +125,7 @@ def collect_payloads(spark: SparkSession, tables_dir: str, batch_size: int | Non
     payload = _lookup_payload(x)
     values = read_warehouse_column(spark, tables_dir)
     return G.payload_batches(values, payload["Column"], payload.get("PayloadKey", "id"), batch_size)
+
+
+# Reference SQL (DuckDB) for the lookup column read.
+WAREHOUSE_COLUMN_SQL = "SELECT account_id FROM lookup_accounts"

@@ -253,7 +253,7 @@ def order_revenue_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     per_order = with_lines.select(
         "status", F.size("lines").alias("n_lines"),
-        F.aggregate(F.transform("lines", gross_of), F.lit(0).cast("decimal(38,10)"), lambda acc, g: acc + F.coalesce(g, F.lit(0).cast("decimal(38,10)"))).alias("gross"),
+        F.aggregate(F.transform("lines", gross_of), F.lit(0).cast("decimal(38,10)"), lambda acc, g: (acc + F.coalesce(g, F.lit(0).cast("decimal(38,10)"))).cast("decimal(38,10)")).alias("gross"),
     )
     return per_order.groupBy("status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("n_lines").cast("long").alias("lines"),

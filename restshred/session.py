@@ -105,3 +105,24 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(out, "restshred"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+# Persisted intermediate results kept for reuse, oldest first. Dropping one only
+# costs a recomputation from its (bounded) lineage, never correctness.
+_REUSED: list[DataFrame] = []
+REUSE_LIMIT = 96
+
+
+def keep_for_reuse(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) so later steps reuse it.
+
+    Used for short, bounded lineages such as one level of the JSON walk; long
+    iterative lineages are cut with ``materialize`` instead.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _REUSED.append(df)
+    while len(_REUSED) > REUSE_LIMIT:
+        _REUSED.pop(0).unpersist(blocking=False)
+    return df
