@@ -30,16 +30,23 @@ def static_limit_walk(pages: DataFrame) -> DataFrame:
     """Pages of each run kept from page 0 until the first unusable or missing page.
 
     ``pages``: run_id, endpoint_id, page_no, good (usable, non-empty array), records.
-    Only the small (run_id, page_no, good) rows are ranked per run.
+    The stop point is the smaller of the first bad page and the first gap in the page
+    numbers (found with an anti-join against the next page number); both are plain
+    aggregations, so a run with a very large number of pages never lands in one task.
     """
     distinct = pages.groupBy("run_id", "page_no").agg(F.max(F.col("good").cast("int")).alias("g"))
-    w = Window.partitionBy("run_id").orderBy("page_no")
-    ranked = distinct.withColumn("rn", F.row_number().over(w) - 1)
-    stop = ranked.filter((F.col("g") == 0) | (F.col("page_no") != F.col("rn"))).groupBy("run_id").agg(
-        F.min("rn").alias("stop_rank")
+    first_bad = distinct.filter(F.col("g") == 0).groupBy("run_id").agg(F.min("page_no").alias("bad"))
+    nxt = distinct.select("run_id", (F.col("page_no") - 1).alias("page_no"))
+    gaps = distinct.join(nxt, ["run_id", "page_no"], "left_anti").groupBy("run_id").agg((F.min("page_no") + 1).alias("gap"))
+    starts = distinct.filter(F.col("page_no") == 0).select("run_id").distinct()
+    stop = (
+        distinct.select("run_id").distinct()
+        .join(first_bad, "run_id", "left").join(gaps, "run_id", "left")
+        .join(starts.withColumn("has0", F.lit(True)), "run_id", "left")
+        .select("run_id", F.when(F.col("has0").isNull(), F.lit(0)).otherwise(F.least(F.coalesce("bad", "gap"), F.coalesce("gap", "bad"))).alias("stop"))
     )
-    kept = ranked.join(stop, "run_id", "left").filter(F.col("stop_rank").isNull() | (F.col("rn") < F.col("stop_rank")))
-    return pages.join(kept.select("run_id", "page_no"), ["run_id", "page_no"]).dropDuplicates(["run_id", "page_no"])
+    kept = pages.join(stop, "run_id").filter((F.col("page_no") >= 0) & (F.col("page_no") < F.col("stop"))).drop("stop")
+    return kept.dropDuplicates(["run_id", "page_no"])
 
 
 def next_link_chains(pages: DataFrame) -> DataFrame:
@@ -98,13 +105,16 @@ def global_index(df: DataFrame, order_cols: list, parts: int | None = None) -> D
     partition sizes (one small row per partition) give every partition its offset.
     """
     n = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1)
+    # A tiebreaker lets the range partitioner split a value that holds many rows.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*order_cols, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     local = materialize(local)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     out = join_small(local, offsets, "_pid", "left")
-    return out.withColumn("idx", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+    return out.withColumn("idx", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_tie")
 
 
 def payload_batches(values: DataFrame, value_col: str, key: str, batch_size: int | None) -> DataFrame:

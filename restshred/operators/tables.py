@@ -84,7 +84,7 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
     K.assert_unique_table_names(elements)
     elements.filter(F.col("via_index")).select(
         "endpoint_id", "table_name", "table_path", "parent_table", "gid", "parent_gid", "kind", "text", "value"
-    ).write.mode("overwrite").partitionBy("endpoint_id", "table_name").parquet(work_dir)
+    ).hint("rebalance", "endpoint_id", "table_name").write.mode("overwrite").partitionBy("endpoint_id", "table_name").parquet(work_dir)
     stored = spark.read.parquet(work_dir)
 
     # Columns: scalars reached through objects from each row's anchor.

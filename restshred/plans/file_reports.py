@@ -194,7 +194,7 @@ SELECT key, s[1] AS customer, s[2] AS api, s[3] AS area,
        CASE WHEN s[3] = 'endpoints' THEN replace(s[4], '.csv', '') END AS table_name
 FROM (SELECT key, string_split(key, '/') AS s FROM storage_objects)
 WHERE len(s) >= 4 AND s[3] IN ('endpoints', 'total') AND s[len(s)] <> ''
-  AND NOT list_bool_or(list_transform(s, x -> starts_with(x, 'od_') OR starts_with(x, 'arrays_')))
+  AND NOT list_bool_or(list_transform(s, lambda x: starts_with(x, 'od_') OR starts_with(x, 'arrays_')))
 """
 
 STALE_BUNDLES_SQL = """
@@ -202,7 +202,7 @@ WITH p AS (
   SELECT s[1] AS customer, s[2] AS api, s[3] AS area, modified_at
   FROM (SELECT modified_at, string_split(key, '/') AS s FROM storage_objects)
   WHERE len(s) >= 4 AND s[3] IN ('endpoints', 'total') AND s[len(s)] <> ''
-    AND NOT list_bool_or(list_transform(s, x -> starts_with(x, 'od_') OR starts_with(x, 'arrays_'))))
+    AND NOT list_bool_or(list_transform(s, lambda x: starts_with(x, 'od_') OR starts_with(x, 'arrays_'))))
 SELECT customer, api, max(modified_at) FILTER (WHERE area = 'total') AS bundle_modified_at,
        coalesce(min(modified_at) FILTER (WHERE area = 'total') <= TIMESTAMPTZ '2026-07-03 00:00:00+00', true) AS rebuild
 FROM p GROUP BY customer, api
