@@ -28,6 +28,12 @@ from restshred.operators.walk import walk
 
 REC = ["endpoint_id", "request_id", "pos"]
 
+# Stored array elements (the two partition columns come last when read back).
+ELEMENT_SCHEMA = (
+    "table_path string, parent_table string, gid string, parent_gid string, kind string, text string, value variant, "
+    "endpoint_id string, table_name string"
+)
+
 
 @dataclass
 class TableSet:
@@ -56,6 +62,13 @@ def _column_type(kinds: set[str]) -> str:
     return "string"
 
 
+class _Col:
+    """One flattened column: its key path, JSON kinds and whether it holds timestamps."""
+
+    def __init__(self, **kw):
+        self.__dict__.update(kw)
+
+
 def _dedupe_names(names: list[str], reserved: set[str]) -> list[str]:
     out, seen = [], {n.upper() for n in reserved}
     for n in names:
@@ -68,14 +81,21 @@ def _dedupe_names(names: list[str], reserved: set[str]) -> list[str]:
     return out
 
 
-def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, booleans_as_text: bool | set[str] = False) -> TableSet:
+def shred_tables(
+    records: DataFrame, endpoint_names: DataFrame, work_dir: str, booleans_as_text: bool | set[str] = False, timestamps: str = "null"
+) -> TableSet:
     """Shred object records (``endpoint_id, request_id, pos, run_id, rec``) into tables.
 
     ``endpoint_names`` maps endpoint_id to the root name ``E``. ``work_dir`` receives
     the element values partitioned by table (a folder the caller owns).
     ``booleans_as_text`` writes booleans as 'true'/'false' text, for all endpoints
-    or for the endpoint ids in a set.
+    or for the endpoint ids in a set. ``timestamps`` decides string columns holding
+    zoned ISO-8601 timestamps: ``'null'`` promotes them and nulls other values,
+    ``'keep'`` promotes only columns where every non-empty value matches, ``'raise'``
+    promotes and fails on the first non-empty value that does not match.
     """
+    if timestamps not in ("null", "keep", "raise"):
+        raise ValueError(f"unknown timestamp mode {timestamps!r}")
     text_bools = booleans_as_text if isinstance(booleans_as_text, set) else None
     spark = records.sparkSession
     nodes = walk(records.select(*REC, "rec"), REC, keep_value="elements")
@@ -85,7 +105,7 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
     elements.filter(F.col("via_index")).select(
         "endpoint_id", "table_name", "table_path", "parent_table", "gid", "parent_gid", "kind", "text", "value"
     ).hint("rebalance", "endpoint_id", "table_name").write.mode("overwrite").partitionBy("endpoint_id", "table_name").parquet(work_dir)
-    stored = spark.read.parquet(work_dir)
+    stored = spark.read.schema(ELEMENT_SCHEMA).parquet(work_dir)
 
     # Columns: scalars reached through objects from each row's anchor.
     cols = nodes.filter((F.size("rel_keys") >= 1) & ~F.col("kind").isin("object", "array")).groupBy(
@@ -93,8 +113,15 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
     ).agg(F.first("rel_keys").alias("rel_keys"), F.collect_set("kind").alias("kinds"))
     strings = nodes.filter((F.size("rel_keys") >= 1) & (F.col("kind") == "string")).groupBy(
         "endpoint_id", "anchor_table", F.array_join("rel_keys", "\u0000").alias("p")
-    ).agg(F.max(is_zoned_timestamp(F.col("text")).cast("int")).alias("ts"))
-    schema_rows = cols.join(strings, ["endpoint_id", "anchor_table", "p"], "left").collect()
+    ).agg(
+        F.max(is_zoned_timestamp(F.col("text")).cast("int")).alias("ts_any"),
+        F.min(F.when(F.col("text") != "", is_zoned_timestamp(F.col("text")).cast("int"))).alias("ts_all"),
+    ).select("endpoint_id", "anchor_table", "p", (F.col("ts_any") == 1).alias("ts_any"), (F.col("ts_all") == 1).alias("ts_all"))
+    schema_rows = [
+        r.asDict() | {"ts": bool(r.ts_any) and (timestamps != "keep" or bool(r.ts_all))}
+        for r in cols.join(strings, ["endpoint_id", "anchor_table", "p"], "left").collect()
+    ]
+    schema_rows = [_Col(**r) for r in schema_rows]
     value_kinds = {
         (r.endpoint_id, r.table_name): set(r.kinds)
         for r in stored.filter(~F.col("kind").isin("object", "array")).groupBy("endpoint_id", "table_name").agg(
@@ -123,7 +150,7 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
         base = [f"_gid AS {_sql_ident(E + '_GID')}", "E AS TABLEPREFIX"]
         bools = (ep in text_bools) if text_bools is not None else booleans_as_text
         exprs = base + _value_columns(by_anchor.get((ep, ""), []), "rec", {f"{E}_GID", "TABLEPREFIX"}, bools)
-        out.tables[(ep, E)] = _with_timestamps(keyed, exprs)
+        out.tables[(ep, E)] = _with_timestamps(keyed, exprs, timestamps == "raise")
         out.parents[(ep, E)] = None
     for r in sorted(table_rows, key=lambda r: (r.endpoint_id, r.table_name)):
         ep, name, parent = r.endpoint_id, r.table_name, r.parent_table
@@ -141,7 +168,7 @@ def shred_tables(records: DataFrame, endpoint_names: DataFrame, work_dir: str, b
             value_col = [f"{_typed_sql('value', 'text', t, False, bools)} AS VALUE"]
         cols_for = by_anchor.get((ep, table_path), [])
         exprs = base + value_col + _value_columns(cols_for, "value", reserved, bools)
-        out.tables[(ep, name)] = _with_timestamps(src, exprs)
+        out.tables[(ep, name)] = _with_timestamps(src, exprs, timestamps == "raise")
         out.parents[(ep, name)] = parent
         out.row_counts[(ep, name)] = r.n
     return out
@@ -190,7 +217,7 @@ def _value_columns(rows: list, value_col: str, reserved: set[str], booleans_as_t
     return out
 
 
-def _with_timestamps(df: DataFrame, exprs: list[str]) -> DataFrame:
+def _with_timestamps(df: DataFrame, exprs: list[str], strict: bool = False) -> DataFrame:
     """Evaluate the projection; columns marked for promotion become UTC instants."""
     plain, promoted = [], []
     for e in exprs:
@@ -203,8 +230,14 @@ def _with_timestamps(df: DataFrame, exprs: list[str]) -> DataFrame:
     projected = df.selectExpr(*plain)
     if not promoted:
         return projected
+    def convert(c: str) -> str:
+        ts = to_utc_instant_sql(c)
+        if strict:
+            return f"CASE WHEN {c} IS NULL OR {c} = '' OR {ts} IS NOT NULL THEN {ts} ELSE raise_error(concat('not a zoned timestamp: ', {c})) END"
+        return ts
+
     return projected.selectExpr(
-        *[f"{to_utc_instant_sql(_sql_ident(c))} AS {_sql_ident(c)}" if _sql_ident(c) in promoted else _sql_ident(c) for c in projected.columns]
+        *[f"{convert(_sql_ident(c))} AS {_sql_ident(c)}" if _sql_ident(c) in promoted else _sql_ident(c) for c in projected.columns]
     )
 
 

@@ -31,3 +31,25 @@ def test_unpaged_job_loads_every_table_with_types_and_audit(spark, tmp_path):
         assert [a.log for a in audit if a.event == "completed"] == ["Job Completed Successfully"]
     finally:
         spark.conf.unset("spark.restshred.outputDir")
+
+
+def test_timestamp_modes_of_the_shredder(spark, tmp_path):
+    import pytest
+
+    from restshred.operators.tables import shred_tables
+    from restshred.plans.context import Extraction
+    from restshred.plans.load_jobs import loaded_object_records
+
+    docs = [{"id": 1, "at": "2023-01-02T03:04:05Z"}, {"id": 2, "at": "2023-01-02"}]
+    folder = write_tables(spark, tmp_path / "in", [config("ep-1", endpoint="co")], [run(1, "ep-1")], [page("p", 1, "ep-1", 0, docs)])
+    x = Extraction(spark, folder)
+    recs = loaded_object_records(x, None)
+
+    def table(mode, n):
+        return shred_tables(recs, x.endpoint_names, str(tmp_path / f"w{n}"), timestamps=mode).tables[("ep-1", "CO")]
+
+    assert dict(table("null", 1).dtypes)["AT"] == "timestamp"
+    assert sorted(r.AT is None for r in table("null", 2).collect()) == [False, True]
+    assert dict(table("keep", 3).dtypes)["AT"] == "string"
+    with pytest.raises(Exception):
+        table("raise", 4).collect()
