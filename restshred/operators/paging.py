@@ -117,6 +117,24 @@ def global_index(df: DataFrame, order_cols: list, parts: int | None = None) -> D
     return out.withColumn("idx", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_tie")
 
 
+def prefix_sums(df: DataFrame, order_cols: list, weight: str, parts: int | None = None) -> DataFrame:
+    """Add ``before``: the sum of ``weight`` over all rows earlier in the global order.
+
+    Same scheme as ``global_index``: range-partition and sort, sum within each partition,
+    then offset every partition by the totals of the partitions before it.
+    """
+    n = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*order_cols, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(ranged.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0))))
+    totals = local.groupBy("_pid").agg(F.sum(weight).alias("_t"))
+    offsets = totals.select("_pid", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    out = join_small(local, offsets, "_pid", "left")
+    return out.withColumn("before", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_tie")
+
+
 def payload_batches(values: DataFrame, value_col: str, key: str, batch_size: int | None) -> DataFrame:
     """Fold a column into ``{"requests":[{key: v}, ...]}`` bodies, sorted, nulls last.
 

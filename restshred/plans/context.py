@@ -92,20 +92,23 @@ class Extraction:
         return ok.groupBy("run_id").agg(F.sum(n).alias("records")).filter(F.col("records") > 0)
 
     @cached_property
-    def loaded_runs(self) -> DataFrame:
-        """endpoint_id, run_id, started_at of each endpoint's loaded run (materialized)."""
+    def _loaded(self) -> tuple[DataFrame, list | None]:
+        """Loaded runs, computed once; kept on the driver when there are few (one per endpoint)."""
         latest = P.latest_runs(self.runs, self.complete_run_record_counts())
-        return self.spark.createDataFrame(latest.collect(), latest.schema) if self._bounded(latest) else latest
+        rows = latest.limit(RUN_LIST_LIMIT + 1).collect()
+        if len(rows) <= RUN_LIST_LIMIT:
+            return self.spark.createDataFrame(rows, latest.schema), rows
+        return latest, None
 
-    def _bounded(self, df: DataFrame) -> bool:
-        return df.limit(RUN_LIST_LIMIT + 1).count() <= RUN_LIST_LIMIT
+    @property
+    def loaded_runs(self) -> DataFrame:
+        """endpoint_id, run_id, started_at of each endpoint's loaded run."""
+        return self._loaded[0]
 
-    @cached_property
+    @property
     def loaded_run_ids(self) -> list[int] | DataFrame:
-        lr = self.loaded_runs
-        if self._bounded(lr):
-            return [r.run_id for r in lr.select("run_id").collect()]
-        return lr
+        df, rows = self._loaded
+        return [r.run_id for r in rows] if rows is not None else df
 
     def loaded_records(self, objects_only: bool = True) -> DataFrame:
         """Records of each endpoint's loaded run (object records by default)."""

@@ -11,6 +11,7 @@ from restshred.functions.timestamps import is_zoned_timestamp, to_utc_instant
 from restshred.operators import pages as P
 from restshred.operators.flatten import flatten_cells, root_short_name
 from restshred.operators.joins import join_small
+from restshred.operators.paging import prefix_sums
 from restshred.operators.walk import walk
 from restshred.plans.context import Extraction
 from restshred.session import output_root
@@ -191,15 +192,19 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
 def _sampled(recs: DataFrame, sample: int | None) -> DataFrame:
     """The first ``sample`` records per endpoint by (page_no, pos).
 
-    Whole pages are counted first (one small row per page), so the cut is found on a
-    page-level running total instead of ranking every record of an endpoint in one task.
+    Records are counted per page; a distributed prefix sum over the pages, in
+    (endpoint, page_no) order, gives each page the number of records before it within
+    its endpoint, so the cut never ranks a whole endpoint in one task.
     """
     if sample is None:
         return recs
     per_page = recs.groupBy("endpoint_id", "page_no").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("endpoint_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_page.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0))).filter(F.col("before") < sample)
-    kept = join_small(recs, before.select("endpoint_id", "page_no", "before"), ["endpoint_id", "page_no"], "inner")
+    summed = prefix_sums(per_page, [F.col("endpoint_id"), F.col("page_no")], "n")
+    start = summed.groupBy("endpoint_id").agg(F.min("before").alias("_start"))
+    before = summed.join(start, "endpoint_id").select(
+        "endpoint_id", "page_no", (F.col("before") - F.col("_start")).alias("before")
+    ).filter(F.col("before") < sample)
+    kept = join_small(recs, before, ["endpoint_id", "page_no"], "inner")
     rank_in_page = F.row_number().over(Window.partitionBy("endpoint_id", "page_no").orderBy("pos"))
     return kept.withColumn("_r", rank_in_page).filter(F.col("before") + F.col("_r") <= sample).drop("_r", "before")
 

@@ -99,3 +99,17 @@ def test_loaded_run_is_latest_complete_with_records(spark, tmp_path):
     folder = write_tables(spark, tmp_path, configs, runs, pages)
     rows = PR.latest_loaded_run(spark, folder).collect()
     assert [(r.endpoint_id, r.run_id, r.ok_pages, r.records) for r in rows] == [("ep-1", 2, 1, 2)]
+
+
+def test_timestamp_detection_sample_takes_first_records_in_page_order(spark, tmp_path):
+    from restshred.plans import schema_reports as S
+
+    configs = [config("ep-1")]
+    pages = [
+        page("a", 1, "ep-1", 0, [{"t": "x"}, {"t": "y"}]),
+        page("b", 1, "ep-1", 1, [{"t": "2023-01-02T03:04:05Z"}, {"t": "z"}]),
+        page("c", 1, "ep-1", 2, [{"t": "2023-01-02T03:04:05Z"}]),
+    ]
+    folder = write_tables(spark, tmp_path, configs, [run(1, "ep-1")], pages)
+    by_n = {n: [(r.string_cells, r.matched) for r in S.detect_timestamp_columns(spark, folder, sample=n).collect()] for n in (2, 3, None)}
+    assert by_n == {2: [(2, 0)], 3: [(3, 1)], None: [(5, 2)]}
