@@ -18,7 +18,7 @@ from restshred.operators.paging import global_index
 from restshred.operators.tables import TableSet, shred_tables
 from restshred.operators.walk import walk
 from restshred.plans.context import Extraction
-from restshred.plans.paging_reports import next_link_hops, offset_plans, static_limit_pages
+from restshred.plans.paging_reports import collect_payloads, next_link_hops, offset_plans, static_limit_pages
 from restshred.session import output_root
 from restshred.sinks import files as FS
 from restshred.sinks import warehouse as WH
@@ -236,8 +236,6 @@ def endpoint_unpaged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def endpoint_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole extraction of table-driven endpoints, replies paged by offset."""
-    from restshred.plans.paging_reports import collect_payloads
-
     collect_payloads(spark, tables_dir).write.mode("overwrite").parquet(f"{Destinations(spark).root}/lookup_requests")
     return run_family(spark, tables_dir, "lookup")
 
@@ -423,3 +421,22 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("body_bytes"),
     )
+
+
+def shred_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types the shredder gives every table of the loaded runs.
+
+    One row per endpoint, table and column, in table column order, with the Spark type
+    chosen from the JSON kinds seen (BIGINT, DOUBLE, BOOLEAN, TIMESTAMP, STRING) and
+    the table's row count, so a warehouse schema can be reviewed before loading.
+    """
+    x = Extraction(spark, tables_dir)
+    ts = shred_loaded(x, Destinations(spark))
+    rows = [
+        (ep, name, i, field.name, field.dataType.simpleString().upper(), ts.row_counts[(ep, name)])
+        for (ep, name), df in sorted(ts.tables.items())
+        for i, field in enumerate(df.schema.fields)
+    ]
+    return spark.createDataFrame(
+        rows, "endpoint_id string, table_name string, position int, column_name string, type string, row_count bigint"
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: UTC instants, and duplicate JSON
@@ -98,8 +100,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out = tempfile.mkdtemp(prefix="restshred-pyfiles-")
     archive = shutil.make_archive(os.path.join(out, "restshred"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
@@ -119,8 +119,6 @@ def keep_for_reuse(df: DataFrame) -> DataFrame:
     Used for short, bounded lineages such as one level of the JSON walk; long
     iterative lineages are cut with ``materialize`` instead.
     """
-    from pyspark import StorageLevel
-
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     _REUSED.append(df)
     while len(_REUSED) > REUSE_LIMIT:
