@@ -64,8 +64,14 @@ def _node_shape(df: DataFrame, value_col: str, keep_value: bool, array_json: boo
             F.when(is_arr, F.size(jsonv.as_array(v))).when(is_obj, F.size(F.map_keys(jsonv.as_object(v)))).cast("int"),
         )
     )
+    # The array's own type tells typed arrays apart; only mixed arrays are scanned.
     containers = F.exists(jsonv.as_array(v), lambda e: F.schema_of_variant(e).rlike("^(OBJECT|ARRAY)"))
-    out = out.withColumn("scalar_only", F.when(is_arr, ~containers).otherwise(F.lit(False)))
+    scalar_only = (
+        F.when(t.startswith("ARRAY<OBJECT") | t.startswith("ARRAY<ARRAY"), F.lit(False))
+        .when(t == "ARRAY<VARIANT>", ~containers)
+        .otherwise(F.lit(True))
+    )
+    out = out.withColumn("scalar_only", F.when(is_arr, scalar_only).otherwise(F.lit(False)))
     if array_json:
         out = out.withColumn("array_json", F.when(is_arr & (F.col("array_steps") == 0), F.to_json(v)))
     # Only non-empty containers are expanded further; scalars drop their value.

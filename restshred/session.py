@@ -31,7 +31,12 @@ def build_session(master: str = "local[*]", app: str = "restshred", shuffle_part
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "16g")
+        # Long sessions run thousands of small jobs; keep only recent job metadata.
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.ui.retainedTasks", "2000")
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
@@ -110,7 +115,7 @@ def ship_package(spark: SparkSession) -> None:
 # Persisted intermediate results kept for reuse, oldest first. Dropping one only
 # costs a recomputation from its (bounded) lineage, never correctness.
 _REUSED: list[DataFrame] = []
-REUSE_LIMIT = 96
+REUSE_LIMIT = 32
 
 
 def keep_for_reuse(df: DataFrame) -> DataFrame:
