@@ -187,7 +187,7 @@ def bundle_refresh_run(spark: SparkSession, tables_dir: str, as_of: datetime | N
     return publish_bundle(spark, tables_dir, as_of, out_dir)
 
 
-# Reference SQL (DuckDB) for the store-listing jobs.
+# The store-listing jobs stated as DuckDB SQL (tables registered as views under their names).
 
 STORAGE_PATHS_SQL = """
 SELECT key, s[1] AS customer, s[2] AS api, s[3] AS area,

@@ -183,8 +183,8 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the jobs
-# above whose results plain SQL states exactly.
+# Jobs above whose results plain SQL states exactly, as DuckDB SQL over the same
+# tables registered as views under their names.
 
 LANDING_LATENCY_SQL = """
 SELECT endpoint_id, count(*) AS pages,

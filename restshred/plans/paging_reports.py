@@ -127,5 +127,5 @@ def collect_payloads(spark: SparkSession, tables_dir: str, batch_size: int | Non
     return G.payload_batches(values, payload["Column"], payload.get("PayloadKey", "id"), batch_size)
 
 
-# Reference SQL (DuckDB) for the lookup column read.
+# The lookup column read stated as DuckDB SQL.
 WAREHOUSE_COLUMN_SQL = "SELECT account_id FROM lookup_accounts"

@@ -157,8 +157,8 @@ def shred_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_counts(x, x.loaded_records(), keyed)
 
 
-# Array shapes of the reference profile: (shape, object elements only, parent shape).
-REFERENCE_SHAPES = (
+# Array shapes of the classic profile: (shape, object elements only, parent shape).
+CLASSIC_SHAPES = (
     ("ki", False, ""),
     ("kiki", True, "ki"),
     ("kikiki", True, "kiki"),
@@ -168,11 +168,11 @@ REFERENCE_SHAPES = (
 
 
 def shred_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Table set under the reference profile: only its six array shapes."""
+    """Table set under the classic profile: only its six array shapes, object elements below the first level."""
     x = Extraction(spark, tables_dir)
     keyed = _keyed(x, max_depth=7)
     parts = []
-    for shape, objects_only, _parent in REFERENCE_SHAPES:
+    for shape, objects_only, _parent in CLASSIC_SHAPES:
         rows = keyed.filter(F.col("shape") == shape)
         rows = rows.filter(F.col("kind") == "object") if objects_only else rows.filter(F.col("kind") != "array")
         parts.append(rows)

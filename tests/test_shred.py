@@ -40,7 +40,7 @@ def test_golden_document_full_profile(spark, tmp_path):
     }
 
 
-def test_golden_document_reference_profile(spark, tmp_path):
+def test_golden_document_classic_profile(spark, tmp_path):
     got = {r.table_name: (r.parent_table, r.row_count) for r in R.shred_reference(spark, _golden(spark, tmp_path)).collect()}
     assert got == {
         "CO": (None, 1), "CO_TAGS": ("CO", 3), "CO_JOBS": ("CO", 2), "CO_JOBS_TASKS": ("CO_JOBS", 2),

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL statements of the same result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def _bag(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_sql_statement(spark, data_dir, folder, name, job, sql):
     root = f"{data_dir}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
