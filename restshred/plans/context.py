@@ -23,6 +23,9 @@ from restshred.sources.tables import Tables
 # pushed-down IN list.
 RUN_LIST_LIMIT = 10_000
 
+# Newest-first rounds when looking for each endpoint's loaded run.
+MAX_ROUNDS = 20
+
 
 class Extraction:
     """Derivations over one folder of recorded tables.
@@ -91,14 +94,54 @@ class Extraction:
         n = F.when(t.startswith("ARRAY"), F.size(jsonv.as_array(F.col("v")))).when(t.startswith("OBJECT"), 1).otherwise(0)
         return ok.groupBy("run_id").agg(F.sum(n).alias("records")).filter(F.col("records") > 0)
 
+    def _run_yields(self, run_ids: list[int]) -> set[int]:
+        """Which of ``run_ids`` yield at least one record from their usable pages."""
+        pages = P.dedupe_pages(self.pages_of_runs(run_ids).select("request_id", "run_id", "endpoint_id", "status", "body"))
+        ok = self.ok_pages(pages)
+        t = jsonv.variant_type(F.col("v"))
+        n = F.when(t.startswith("ARRAY"), F.size(jsonv.as_array(F.col("v")))).when(t.startswith("OBJECT"), 1).otherwise(0)
+        return {r.run_id for r in ok.groupBy("run_id").agg(F.sum(n).alias("n")).filter(F.col("n") > 0).collect()}
+
     @cached_property
     def _loaded(self) -> tuple[DataFrame, list | None]:
-        """Loaded runs, computed once; kept on the driver when there are few (one per endpoint)."""
-        latest = P.latest_runs(self.runs, self.complete_run_record_counts())
-        rows = latest.limit(RUN_LIST_LIMIT + 1).collect()
-        if len(rows) <= RUN_LIST_LIMIT:
-            return self.spark.createDataFrame(rows, latest.schema), rows
-        return latest, None
+        """Loaded runs, found newest first; kept on the driver (one row per endpoint).
+
+        Each round takes the latest not-yet-rejected complete run of every unresolved
+        endpoint and parses only those runs' pages (the run ids are pushed into the
+        scan). An endpoint whose candidate yields no records moves to its next older
+        run. Usually one round suffices, so the run history is never parsed whole.
+        """
+        complete = self.runs.filter(F.col("status") == "complete").select("endpoint_id", "run_id", "started_at")
+        order = F.struct("started_at", "run_id")
+        resolved: dict[str, tuple] = {}
+        rejected: list[int] = []
+        for _ in range(MAX_ROUNDS):
+            todo = complete.filter(~F.col("run_id").isin(rejected)) if rejected else complete
+            if resolved:
+                todo = todo.filter(~F.col("endpoint_id").isin(list(resolved)))
+            cands = todo.groupBy("endpoint_id").agg(
+                F.max_by("run_id", order).alias("run_id"), F.max_by("started_at", order).alias("started_at")
+            ).limit(RUN_LIST_LIMIT + 1).collect()
+            if not cands or len(cands) > RUN_LIST_LIMIT:
+                break
+            good = self._run_yields([c.run_id for c in cands])
+            for c in cands:
+                if c.run_id in good:
+                    resolved[c.endpoint_id] = (c.endpoint_id, c.run_id, c.started_at)
+                else:
+                    rejected.append(c.run_id)
+        else:
+            cands = None
+        if cands:
+            # Too many endpoints or rounds: decide every run with one aggregation.
+            latest = P.latest_runs(self.runs, self.complete_run_record_counts())
+            rows = latest.limit(RUN_LIST_LIMIT + 1).collect()
+            if len(rows) > RUN_LIST_LIMIT:
+                return latest, None
+        else:
+            rows = list(resolved.values())
+        schema = "endpoint_id string, run_id bigint, started_at timestamp"
+        return self.spark.createDataFrame([tuple(r) for r in rows], schema), list(rows)
 
     @property
     def loaded_runs(self) -> DataFrame:
@@ -108,7 +151,7 @@ class Extraction:
     @property
     def loaded_run_ids(self) -> list[int] | DataFrame:
         df, rows = self._loaded
-        return [r.run_id for r in rows] if rows is not None else df
+        return [r[1] for r in rows] if rows is not None else df
 
     def loaded_records(self, objects_only: bool = True) -> DataFrame:
         """Records of each endpoint's loaded run (object records by default)."""

@@ -115,7 +115,7 @@ def ship_package(spark: SparkSession) -> None:
 # Persisted intermediate results kept for reuse, oldest first. Dropping one only
 # costs a recomputation from its (bounded) lineage, never correctness.
 _REUSED: list[DataFrame] = []
-REUSE_LIMIT = 32
+REUSE_LIMIT = 24
 
 
 def keep_for_reuse(df: DataFrame) -> DataFrame:
