@@ -127,5 +127,10 @@ def keep_for_reuse(df: DataFrame) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     _REUSED.append(df)
     while len(_REUSED) > REUSE_LIMIT:
-        _REUSED.pop(0).unpersist(blocking=False)
+        old = _REUSED.pop(0)
+        try:
+            old.unpersist(blocking=False)
+        except Exception:
+            # Its session may be gone; its cache went with it.
+            pass
     return df
