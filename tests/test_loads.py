@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+
 from conftest import config, page, run, write_tables
 from test_shred import GOLDEN
 
@@ -53,3 +55,25 @@ def test_timestamp_modes_of_the_shredder(spark, tmp_path):
     assert dict(table("keep", 3).dtypes)["AT"] == "string"
     with pytest.raises(Exception):
         table("raise", 4).collect()
+
+
+def test_wide_tables_edge_cases(spark, tmp_path):
+    from restshred.operators.tables import shred_tables
+    from restshred.plans.context import Extraction
+    from restshred.plans.load_jobs import loaded_object_records
+
+    same = {"id": 7, "v": [{"a": 1}, 2]}
+    docs = [
+        {"bill": {"addr": {"city": "X"}}, "ship": {"addr": {"city": "Y"}}, "a.b": 1, "c/d": 2, "e.f/g": 3},
+        same, same,
+    ]
+    folder = write_tables(spark, tmp_path / "in", [config("ep-1", endpoint="co")], [run(1, "ep-1")], [page("p", 1, "ep-1", 0, docs)])
+    x = Extraction(spark, folder)
+    ts = shred_tables(loaded_object_records(x, None), x.endpoint_names, str(tmp_path / "w"))
+    root = ts.tables[("ep-1", "CO")]
+    assert {"BILL_ADDR_CITY", "SHIP_ADDR_CITY", "A_B", "C_D", "E_F_G"} <= set(root.columns)
+    keys = [r.CO_GID for r in root.collect()]
+    assert len(keys) == 3 and len(set(keys)) == 3
+    v = ts.tables[("ep-1", "CO_V")].collect()
+    assert len(v) == 4 and collections.Counter((r.A, r.VALUE) for r in v) == collections.Counter({(1, None): 2, (None, 2): 2})
+    assert {r.CO_GID for r in v} <= set(keys)
