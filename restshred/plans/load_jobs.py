@@ -54,11 +54,11 @@ def _config_rows(x: Extraction) -> dict[str, object]:
 def family_pages(x: Extraction, pagination: str | None) -> DataFrame:
     """Pages whose records an endpoint's job reads, for one pagination family.
 
-    offset and lookup: usable pages at planned offsets; next_link: pages on the
-    chain; static_limit: pages before the first empty or failed one; unpaged (and
-    ``None``): every usable page.
+    offset: usable pages at planned offsets; next_link: pages on the chain;
+    static_limit: pages before the first empty or failed one; unpaged, lookup (each
+    page answers its own key batch) and ``None``: every usable page.
     """
-    if pagination in ("offset", "lookup"):
+    if pagination == "offset":
         plan = offset_plans(x).filter(F.col("recorded")).select("run_id", F.col("page_index").alias("page_no"))
         return x.pages().join(plan, ["run_id", "page_no"], "left_semi")
     if pagination == "next_link":
