@@ -63,11 +63,6 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def get(v: Column, path: str) -> Column:
-    """Sub-value at a ``$``-rooted variant path, or NULL."""
-    return F.try_variant_get(v, path, "variant")
-
-
 def key_path(*keys: str) -> str:
     """A variant path that matches object keys exactly (dots and spaces allowed)."""
     parts = ["$"]
@@ -80,7 +75,7 @@ def key_path(*keys: str) -> str:
 def dotted_get(v: Column, dotted: Column | str) -> Column:
     """Value at a dotted path of object keys given as a string column or literal."""
     if isinstance(dotted, str):
-        return get(v, key_path(*dotted.split(".")))
+        return F.try_variant_get(v, key_path(*dotted.split(".")), "variant")
     keys = F.split(dotted, r"\.")
     # Variant paths cannot be built per row, so walk the keys with a map lookup.
     return F.aggregate(
@@ -106,11 +101,6 @@ def scalar_text(v: Column, t: Column) -> Column:
     )
 
 
-def json_text(v: Column) -> Column:
-    """Compact JSON text of a variant value."""
-    return F.to_json(v)
-
-
 def decode_json_string(v: Column, t: Column) -> Column:
     """A JSON string whose text is itself JSON is replaced by the parsed value, once."""
     inner = F.try_parse_json(F.try_variant_get(v, "$", "string"))

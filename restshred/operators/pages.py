@@ -151,11 +151,6 @@ def unwrap_all_arrays(pages: DataFrame) -> DataFrame:
     return out.withColumn("record_type", jsonv.json_type(F.col("rec")))
 
 
-def run_record_counts(records: DataFrame) -> DataFrame:
-    """Records per run (partial aggregation before the shuffle)."""
-    return records.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
-
-
 def latest_runs(runs: DataFrame, run_ids_with_records: DataFrame | None = None) -> DataFrame:
     """Per endpoint, its latest 'complete' run by ``started_at`` then ``run_id``.
 
