@@ -24,7 +24,7 @@ from restshred.sinks import files as FS
 from restshred.sinks import warehouse as WH
 
 APPEND_BATCH_ROWS = 100_000
-WRITE_THREADS = 16
+WRITE_THREADS = 8
 
 
 class Destinations:
