@@ -2,9 +2,9 @@
 
 Records are VARIANT values. Each level of containers is expanded with the
 ``variant_explode`` table function; the walk stops when a level has no containers
-left, so it follows the data's real depth. Each level is persisted before the next
-is derived from it, so every level is computed once; the lineage is only as deep as
-the JSON itself.
+left, so it follows the data's real depth. Each level is checkpointed before the
+next is derived from it, which computes every level once and cuts the lineage, so
+later steps never recompute the records feeding the walk.
 
 Node columns
   path          location with positions: ``jobs[1].tasks[0].n`` ('' is the record)
@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
-from restshred.session import keep_for_reuse
+from restshred.session import materialize
 
 NODE_COLUMNS = [
     "path", "spath", "table_path", "depth", "array_steps", "key", "idx", "via_index",
@@ -158,7 +158,7 @@ def walk(
         child = child.withColumn(
             "anchor_table", F.when(F.col("via_index"), F.col("table_path")).otherwise(F.col("parent_anchor_table"))
         )
-        level = keep_for_reuse(_node_shape(child, "_cv", keep_value, array_json))
+        level = materialize(_node_shape(child, "_cv", keep_value, array_json))
         levels.append(level.drop("v", "scalar_only"))
         frontier = level.filter(F.col("v").isNotNull()).select(*key_cols, *_CARRIED, "v")
         if frontier.isEmpty():
