@@ -9,9 +9,10 @@ equal to their weighted Jaccard similarity. Points are drawn in order of time an
 which all components have one, which makes long documents cheap.
 
 Documents that agree in a band of components are candidates. A candidate pair is linked only if the exact
-overlap of the two multisets reaches the threshold. Large groups aren't expanded into all pairs: members of
-a bucket are first compared with one leader, linked ones form a class, and only members of different
-classes are compared further, with more leaders each time, until every such pair has been looked at.
+overlap of the two multisets reaches the threshold. Groups of copies aren't expanded into all pairs: members of
+a bucket are first compared with one leader, and linked ones form a class. Only buckets that still hold several
+classes are looked at again: small ones pair by pair, large ones in blocks of members whose overlaps come from one
+matrix product, of which no more than one link for any two classes leaves the task.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from restshred.operators.joins import join_small
 THRESHOLD = 0.8
 #: Bands of rows. A pair at the threshold shares a band with probability 0.9999.
 BANDS, ROWS = 24, 5
-#: Each further look at a bucket compares its members with this many times more leaders.
-LEADERS_GROW = 8
+#: Members of a bucket that are compared pair by pair, and members in a block of a larger bucket.
+FEW_MEMBERS, BLOCK_MEMBERS = 8, 250
 
 _STEP = 0xD1342543DE82EF95
 
@@ -124,6 +125,33 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _links_between_classes(table: pa.Table) -> pa.Table:
+    """Overlaps of all texts of a block with each other; one link for every two classes that have any."""
+    found = [(shingle, text + row) for row, t in chunks(table.column("text").combine_chunks()) for shingle, text in [t.shingles()]]
+    shingle, text = (np.concatenate(x) for x in zip(*found, strict=True))
+    order, starts, length = counted(shingle, text)
+    # A shingle's second occurrence in a text is an element of its own, so that sets stand for multisets.
+    copy = np.arange(len(text)) - np.repeat(starts, length)
+    element, owner = mix(np.repeat(shingle[order[starts]], length) + copy.astype(np.uint64)), np.repeat(text[order[starts]], length)
+    _, element, uses = np.unique(element, return_inverse=True, return_counts=True)
+    column = (np.cumsum(uses > 1) - 1)[element]
+    column, holder = column[uses[element] > 1], owner[uses[element] > 1]
+    by_column = np.argsort(column)
+    column, holder = column[by_column], holder[by_column]
+    n = len(table)
+    shared = np.zeros((n, n), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [at, at + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[holder[part], column[part] - at] = 1
+        shared += holds @ holds.T
+    weight = np.bincount(owner, minlength=n)
+    class_id, node = table.column("class_id").to_numpy(), table.column("node").to_numpy()
+    a, b = np.nonzero((shared >= THRESHOLD * (weight[:, None] + weight[None, :] - shared)) & (class_id[:, None] > class_id[None, :]))
+    _, first = np.unique(np.stack([class_id[a], class_id[b]]), axis=1, return_index=True)
+    return pa.table({"a": pa.array(node[a[first]]), "b": pa.array(node[b[first]])})
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that reach the threshold."""
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -163,25 +191,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = shared.where((F.col("node") != F.col("b")) & _close_in_weight("weight", "weight_b")).select(F.col("node").alias("a"), "b").distinct()
     links = _verified(pairs, texts)
     classes = connected_classes(links)
-    looked, n_leaders = 0, LEADERS_GROW
-    while True:
-        placed = shared.select("bucket", "members", "node", "weight").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-        mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("members").alias("most")).where("low < high and most > 2")
-        mixed = staged(mixed.select("bucket"))
-        rank = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20 * F.col("members")
-        rest = staged(placed.join(mixed, "bucket", "left_semi").withColumn("rank", rank))
-        most = rest.agg(F.max("members")).first()[0] or 0
-        if most <= looked:
-            break
-        led = rest.where(F.col("rank") < n_leaders).select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "weight", "class_id", "rank")])
-        fresh = (F.col("class_id") != F.col("class_id_b")) & (F.least("rank", "rank_b") >= looked) & _close_in_weight("weight", "weight_b")
-        once = (F.col("rank") >= n_leaders) | (F.col("node") < F.col("node_b"))
-        pairs = rest.join(staged(led), "bucket").where(fresh & once).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
-        more = _verified(pairs, texts)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            classes = connected_classes(links)
-        looked, n_leaders = n_leaders, n_leaders * LEADERS_GROW
+    placed = shared.select("bucket", "members", "node", "weight").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    mixed = staged(placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("bucket"))
+    rest = staged(placed.where("members > 2").join(mixed, "bucket", "left_semi"))
+    few = rest.where(F.col("members") <= FEW_MEMBERS)
+    other = few.select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("class_id").alias("class_b"))
+    pairs = few.join(other, "bucket").where((F.col("node") > F.col("b")) & (F.col("class_id") != F.col("class_b")) & _close_in_weight("weight", "weight_b"))
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    many = rest.where(F.col("members") > FEW_MEMBERS).withColumn("blocks", blocks).withColumn("own", own)
+    many = many.join(texts.withColumnRenamed("doc_id", "node"), "node").withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = many.select("bucket", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "node", "class_id", "text").groupBy("bucket", "i", "j")
+    more = _verified(pairs.select(F.col("node").alias("a"), "b").distinct(), texts).unionByName(
+        staged(cells.applyInArrow(_links_between_classes, "a bigint, b bigint").distinct())
+    )
+    if not more.isEmpty():
+        classes = connected_classes(links.unionByName(more))
     named = distinct.select("text_key", "node").join(classes, "node", "left")
     named = staged(named.select("text_key", F.coalesce("class_id", "node").alias("class_id")))
     rows = signed.select("doc_id", F.when(F.col("weight") > 0, F.col("text_key")).alias("text_key"))
