@@ -66,7 +66,7 @@ def test_narrow_types(spark):
 
 
 def test_configs_last_key_wins_and_urls(spark):
-    from conftest import CONFIG_SCHEMA, config
+    from recorded import CONFIG_SCHEMA, config
 
     rows = [
         config("e1", "offset", param=[{"key": "status", "value": "closed"}, {"key": "since", "value": "2025"}, {"key": "status", "value": "on hold"}],

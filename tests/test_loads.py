@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import collections
 
-from conftest import config, page, run, write_tables
+from recorded import config, page, run, write_tables
 from test_shred import GOLDEN
 
 from restshred.plans import load_jobs as LJ

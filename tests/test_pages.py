@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import config, page, run, write_tables
+from recorded import config, page, run, write_tables
 
 from restshred.plans import page_reports as PR
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import config, page, run, write_tables
+from recorded import config, page, run, write_tables
 from test_shred import GOLDEN
 
 from restshred.operators.tables import shred_tables

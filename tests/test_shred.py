@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import json
 
-from conftest import config, page, run, write_tables
+from recorded import config, page, run, write_tables
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
