@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from restshred.llm.staging import staged
 from restshred.llm.texts import SHINGLE_WORDS, chunks, counted, running
@@ -31,7 +32,7 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
-@F.arrow_udf(f"struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts over each whole text.
 
