@@ -1,7 +1,7 @@
 """Column helpers over Spark's VARIANT type for schema-free JSON.
 
-JSON text is parsed once with ``try_parse_json`` (strict JSON; unparsable text gives
-SQL NULL). Every helper here is a plain Column expression evaluated in the JVM.
+JSON text is parsed once with ``parse`` (strict JSON; text that isn't exactly one JSON
+value gives SQL NULL). Every helper here is a plain Column expression evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 # JSON kinds as reported throughout the library.
 KINDS = ("object", "array", "string", "integer", "number", "boolean", "null")
 
+_END = "end of the text"
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column) -> Column:
-    """Strict JSON text -> VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Strict JSON text -> VARIANT; NULL when the text is not exactly one JSON value.
+
+    Spark's parser stops behind the first value. So the text is parsed as the first element
+    of a list of two: whatever follows the value then breaks the list or shifts its second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = lambda p: (F.try_variant_get(p, "$[1]", "string") == _END) & F.try_variant_get(p, "$[2]", "variant").isNull()
+    return F.get(F.transform(F.array(pair), lambda p: F.when(alone(p), F.try_variant_get(p, "$[0]", "variant"))), F.lit(0))
 
 
 def variant_type(v: Column) -> Column:
@@ -103,5 +111,5 @@ def scalar_text(v: Column, t: Column) -> Column:
 
 def decode_json_string(v: Column, t: Column) -> Column:
     """A JSON string whose text is itself JSON is replaced by the parsed value, once."""
-    inner = F.try_parse_json(F.try_variant_get(v, "$", "string"))
+    inner = parse(F.try_variant_get(v, "$", "string"))
     return F.when((t == "STRING") & inner.isNotNull(), inner).otherwise(v)

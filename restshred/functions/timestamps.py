@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Shape of a zoned timestamp; the calendar day is checked separately.
 ZONED_TIMESTAMP_PATTERN = (
     r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
@@ -27,7 +27,7 @@ def to_utc_instant(c: Column) -> Column:
     local = F.try_to_timestamp(F.substring(c, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     frac = F.regexp_extract(c, r"^.{19}\.([0-9]+)", 1)
     micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long"))
-    zone = F.regexp_extract(c, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    zone = F.regexp_extract(c, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", 1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = F.when(zone == "Z", F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("long") * 60 + F.substring(zone, 5, 2).cast("long"))

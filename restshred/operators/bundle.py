@@ -51,8 +51,8 @@ def stale_bundles(paths: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-_INTEGRAL = r"^[+-]?[0-9]+(\.0+)?$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGRAL = r"^[+-]?[0-9]+(\.0+)?\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def cell_type_flags(value: Column) -> list[Column]:

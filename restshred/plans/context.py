@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
@@ -19,12 +19,8 @@ from restshred.operators import pages as P
 from restshred.operators.joins import join_small
 from restshred.sources.tables import Tables
 
-# Above this many loaded runs the run filter becomes a semi-join instead of a
-# pushed-down IN list.
-RUN_LIST_LIMIT = 10_000
-
-# Newest-first rounds when looking for each endpoint's loaded run.
-MAX_ROUNDS = 20
+# Each look further back takes this many times more of an endpoint's runs.
+LOOK_BACK_GROWS = 4
 
 
 class Extraction:
@@ -103,55 +99,40 @@ class Extraction:
         return {r.run_id for r in ok.groupBy("run_id").agg(F.sum(n).alias("n")).filter(F.col("n") > 0).collect()}
 
     @cached_property
-    def _loaded(self) -> tuple[DataFrame, list | None]:
+    def _loaded(self) -> list[tuple]:
         """Loaded runs, found newest first; kept on the driver (one row per endpoint).
 
-        Each round takes the latest not-yet-rejected complete run of every unresolved
-        endpoint and parses only those runs' pages (the run ids are pushed into the
-        scan). An endpoint whose candidate yields no records moves to its next older
-        run. Usually one round suffices, so the run history is never parsed whole.
+        The first look takes the latest complete run of every endpoint and parses only
+        those runs' pages (the run ids are pushed into the scan). Endpoints whose runs
+        yielded no records are looked at again, four times further back each time, until
+        a run is found or none is left. Usually one look suffices.
         """
-        complete = self.runs.filter(F.col("status") == "complete").select("endpoint_id", "run_id", "started_at")
-        order = F.struct("started_at", "run_id")
-        resolved: dict[str, tuple] = {}
-        rejected: list[int] = []
-        for _ in range(MAX_ROUNDS):
-            todo = complete.filter(~F.col("run_id").isin(rejected)) if rejected else complete
-            if resolved:
-                todo = todo.filter(~F.col("endpoint_id").isin(list(resolved)))
-            cands = todo.groupBy("endpoint_id").agg(
-                F.max_by("run_id", order).alias("run_id"), F.max_by("started_at", order).alias("started_at")
-            ).limit(RUN_LIST_LIMIT + 1).collect()
-            if not cands or len(cands) > RUN_LIST_LIMIT:
-                break
-            good = self._run_yields([c.run_id for c in cands])
-            for c in cands:
+        newest_first = Window.partitionBy("endpoint_id").orderBy(F.desc("started_at"), F.desc("run_id"))
+        complete = self.runs.filter(F.col("status") == "complete").select("endpoint_id", "run_id", "started_at").distinct()
+        complete = complete.withColumn("age", F.row_number().over(newest_first))
+        found: dict[str, tuple] = {}
+        seen, until = 0, 1
+        while True:
+            todo = complete.filter((F.col("age") > seen) & (F.col("age") <= until))
+            if found:
+                todo = todo.filter(~F.col("endpoint_id").isin(list(found)))
+            candidates = todo.orderBy("age").collect()
+            if not candidates:
+                return list(found.values())
+            good = self._run_yields([c.run_id for c in candidates])
+            for c in candidates:
                 if c.run_id in good:
-                    resolved[c.endpoint_id] = (c.endpoint_id, c.run_id, c.started_at)
-                else:
-                    rejected.append(c.run_id)
-        else:
-            cands = None
-        if cands:
-            # Too many endpoints or rounds: decide every run with one aggregation.
-            latest = P.latest_runs(self.runs, self.complete_run_record_counts())
-            rows = latest.limit(RUN_LIST_LIMIT + 1).collect()
-            if len(rows) > RUN_LIST_LIMIT:
-                return latest, None
-        else:
-            rows = list(resolved.values())
-        schema = "endpoint_id string, run_id bigint, started_at timestamp"
-        return self.spark.createDataFrame([tuple(r) for r in rows], schema), list(rows)
+                    found.setdefault(c.endpoint_id, (c.endpoint_id, c.run_id, c.started_at))
+            seen, until = until, until * LOOK_BACK_GROWS
 
     @property
     def loaded_runs(self) -> DataFrame:
         """endpoint_id, run_id, started_at of each endpoint's loaded run."""
-        return self._loaded[0]
+        return self.spark.createDataFrame(self._loaded, "endpoint_id string, run_id bigint, started_at timestamp")
 
     @property
-    def loaded_run_ids(self) -> list[int] | DataFrame:
-        df, rows = self._loaded
-        return [r[1] for r in rows] if rows is not None else df
+    def loaded_run_ids(self) -> list[int]:
+        return [run_id for _, run_id, _ in self._loaded]
 
     def loaded_records(self, objects_only: bool = True) -> DataFrame:
         """Records of each endpoint's loaded run (object records by default)."""

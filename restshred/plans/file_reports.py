@@ -29,7 +29,7 @@ def parse_records(spark: SparkSession, tables_dir: str, quarantine_dir: str | No
     t = jsonv.variant_type(F.col("v"))
     arr = jsonv.as_array(F.col("v"))
     decodable = F.filter(
-        arr, lambda e: (F.schema_of_variant(e) == "STRING") & F.try_parse_json(F.try_variant_get(e, "$", "string")).isNotNull()
+        arr, lambda e: (F.schema_of_variant(e) == "STRING") & jsonv.parse(F.try_variant_get(e, "$", "string")).isNotNull()
     )
     return dec.select(
         "path", "modified_at", "parsed",
