@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restshred.llm.staging import in_small_batches
+
 #: Split pattern of the vocabulary: contractions, words, numbers and other runs with a space before, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a task remembers before it starts anew, and the longest piece worth remembering.
@@ -166,4 +168,4 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
             )
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(digest, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(digest, schema)

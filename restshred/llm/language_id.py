@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from restshred.llm.texts import CHUNK_BYTES
+from restshred.llm.staging import in_small_batches
+from restshred.llm.texts import CHUNK_BYTES, release_memory
 
 UNKNOWN = "und"
 DIMENSIONS = 512
@@ -95,7 +97,7 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[float]]:
                 [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(total)], ["lang", "dimension", "total"]
             )
 
-    parts = labelled.select("text", "lang").where("lang is not null and text is not null").mapInArrow(bundle, "lang string, dimension int, total double")
+    parts = in_small_batches(labelled).select("text", "lang").where("lang is not null and text is not null").mapInArrow(bundle, "lang string, dimension int, total double")
     sums = parts.groupBy("lang", "dimension").agg(F.sum("total").alias("total"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("dimension", "total"))).alias("profile")).collect()
     profiles = {r.lang: np.array([p.total for p in r.profile]) for r in rows}
@@ -111,20 +113,15 @@ def identify(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:
     names = list(profiles)
     matrix = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        vectors = text_vectors(texts.tolist())
-        if not names:
-            return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(texts)))
-        cosines = vectors @ matrix.T
-        best = cosines.argmax(axis=1)
-        known = vectors.any(axis=1)
-        return pd.DataFrame({
-            "lang_pred": np.where(known, np.array(names, object)[best], UNKNOWN),
-            "score": np.where(known, cosines[np.arange(len(best)), best].astype(float).clip(0, 1), 0.0),
-        })
+    @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    def predict(texts: pa.Array) -> pa.Array:
+        vectors = text_vectors(texts.to_pylist())
+        release_memory()
+        known = vectors.any(axis=1) & bool(names)
+        cosines = vectors @ matrix.T if names else np.zeros((len(texts), 1))
+        found = np.where(known, np.array(names or [UNKNOWN], object)[cosines.argmax(axis=1)], UNKNOWN)
+        score = np.where(known, cosines.max(axis=1).astype(float).clip(0, 1), 0.0)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     plain = [c for c in docs.columns if c not in ("lang_pred", "score", "_language")]
-    return docs.select(*plain, predict("text").alias("_language")).select(*plain, "_language.*")
+    return in_small_batches(docs).select(*plain, predict("text").alias("_language")).select(*plain, "_language.*")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restshred.llm.graph import connected_classes
-from restshred.llm.staging import staged
+from restshred.llm.staging import in_small_batches, staged
 from restshred.llm.texts import chunks, counted, mix
 from restshred.operators.joins import join_small
 
@@ -172,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     the smallest ``doc_id`` in it. A text of one to four words is one shingle. Null texts, and texts without
     words, form classes of their own: each such document is alone. Rows that repeat a ``doc_id`` count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
     signed = staged(
         docs.select("doc_id", F.md5("text").alias("text_key"), "text")
         .mapInArrow(_sign, "doc_id bigint, text_key string, weight bigint, bands array<bigint>")

@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from restshred.llm.staging import in_small_batches
+
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 BLOCK_TOKENS = 4_000_000
 #: Lengths are rounded up to one of so many classes.
 CLASSES = 64
 #: Words that a task remembers the ids of before it starts anew, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+REMEMBERED, REMEMBERED_CHARS = 250_000, 64
 
 #: Letters that have one lower-case form and no decomposed spelling in a word like this, and punctuation behind them.
 LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+)([.,;:!?]*)")
@@ -213,4 +215,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, ", ".join(f"`{name}` bigint" for name in names))
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, ", ".join(f"`{name}` bigint" for name in names))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from restshred.llm.staging import staged
+from restshred.llm.staging import in_small_batches, staged
 from restshred.llm.texts import SHINGLE_WORDS, chunks, counted, running
 from restshred.operators.joins import join_small
 
@@ -87,7 +87,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         (count("n_symbols") / words).alias("symbol_share"),
         (count("n_dup_lines") / F.greatest(count("n_lines"), F.lit(1))).alias("dup_line_share"),
     )
-    return docs.withColumn("_counts", text_counts("text")).withColumn("_found", found).drop("_counts")
+    return in_small_batches(docs).withColumn("_counts", text_counts("text")).withColumn("_found", found).drop("_counts")
 
 
 def thresholds(measured: DataFrame) -> DataFrame:

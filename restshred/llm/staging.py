@@ -18,3 +18,9 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send Python tasks a thousand rows at a time, since whole texts can be long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs

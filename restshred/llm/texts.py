@@ -6,6 +6,7 @@ different words or lines of one text get the same hash about once in 10**17 pair
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: A word is a longest run of other characters than these: space, tab, line feed, vertical tab, form feed, return.
 SPACES = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
@@ -32,8 +33,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` from 0 to n - 1; kept only for texts of usual length."""
+    return _usual_powers(base)[:n] if n <= CHUNK_BYTES + 1 else _new_powers(base, n)
+
+
+@lru_cache(maxsize=2)
+def _usual_powers(base: int) -> np.ndarray:
+    return _new_powers(base, CHUNK_BYTES + 1)
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -54,9 +64,9 @@ class Texts:
     bounds: np.ndarray
 
     def __post_init__(self):
-        size = max(CHUNK_BYTES, len(self.data)) + 1
+        size = len(self.data) + 1
         self._unshift = _powers(int(_BASE_INVERSE), size)
-        self._sums = running(_BYTE_VALUES[self.data] * _powers(int(_BASE), size)[: len(self.data)], np.uint64)
+        self._sums = running(_BYTE_VALUES[self.data] * _powers(int(_BASE), size)[:-1], np.uint64)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -92,6 +102,13 @@ class Texts:
         return mix(out), text[first]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; glibc else keeps what the arrays of earlier texts took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def chunks(column: pa.Array) -> Iterator[tuple[int, Texts]]:
     """Cut an Arrow string column into runs of whole texts of about CHUNK_BYTES, each with its first row's number."""
     column = column.cast(pa.large_binary())
@@ -106,6 +123,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, Texts]]:
         end = min(end, len(column))
         yield row, Texts(data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row])
         row = end
+    release_memory()
 
 
 def counted(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
