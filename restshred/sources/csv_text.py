@@ -2,8 +2,8 @@
 
 A record ends at a line break outside quotes; fields are separated by commas; a
 field starting with a double quote runs to the matching quote, ``""`` inside it
-standing for one quote, and may hold commas and line breaks. The first record is
-the header. An unquoted empty field is NULL, a quoted empty field is ''.
+standing for one quote, and may hold commas and line breaks. In any other field a
+quote is an ordinary character. The first record is the header. An unquoted empty field is NULL, a quoted empty field is ''.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# One field and the separator after it: a quoted field or a bare run of characters,
-# then a comma, a line break or the end of the text.
-_FIELD = r'("(?:[^"]|"")*"|[^,\r\n"]*)(,|\r\n|\n|\r|$)'
+# One field and the separator after it: a quoted field with whatever follows its closing quote, or a bare run of
+# characters, then a comma, a line break or the end of the text. Possessive repeats need no stack, however long a field is.
+_QUOTED = r'"((?:[^"]++|"")*+)"?+([^,\r\n]*+)'
+_FIELD = rf'(?:{_QUOTED}|[^,\r\n]*+)(?:,|\r\n|\n|\r|\z)'
 
 
 def csv_values(files: DataFrame, key_cols: list[str], content_col: str = "content") -> DataFrame:
@@ -27,8 +28,8 @@ def csv_values(files: DataFrame, key_cols: list[str], content_col: str = "conten
         F.posexplode(F.regexp_extract_all(F.col(content_col), F.lit(_FIELD), 0)).alias("i", "tok"),
         F.length(F.col(content_col)).alias("_len"),
     )
-    sep = F.regexp_extract("tok", r'(,|\r\n|\n|\r)$', 1)
-    raw = F.expr("substring(tok, 1, length(tok) - length(regexp_extract(tok, '(,|\\r\\n|\\n|\\r)$', 1)))")
+    sep = F.regexp_extract("tok", r'(,|\r\n|\n|\r)\z', 1)
+    raw = F.substring("tok", F.lit(1), F.length("tok") - F.length(sep))
     cells = tokens.select(*key_cols, "i", raw.alias("raw"), sep.alias("sep"), "_len")
     w = Window.partitionBy(*key_cols).orderBy("i")
     ended = F.when(F.col("sep").isin("\n", "\r\n", "\r"), 1).otherwise(0)
@@ -40,7 +41,7 @@ def csv_values(files: DataFrame, key_cols: list[str], content_col: str = "conten
     numbered = numbered.withColumn("col_no", F.row_number().over(Window.partitionBy(*key_cols, "rec").orderBy("i")) - 1)
     quoted = F.col("raw").startswith('"')
     value = (
-        F.when(quoted, F.replace(F.expr("substring(raw, 2, length(raw) - 2)"), F.lit('""'), F.lit('"')))
+        F.when(quoted, F.concat(F.replace(F.regexp_extract("raw", _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract("raw", _QUOTED, 2)))
         .when(F.col("raw") == "", F.lit(None).cast("string"))
         .otherwise(F.col("raw"))
     )

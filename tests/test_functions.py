@@ -34,11 +34,14 @@ def _python_csv(text):
 
 
 def test_csv_tokenizer_matches_python_csv(spark):
+    csv.field_size_limit(10_000_000)
     texts = [
         'A,B,C\n1,"x, y",\n"he said ""hi""",2,"multi\nline"\n',
         "A,B\n007,3.0\n,\n",
         'A\n"only"',
         "A,B\r\n1,2\r\n",
+        'A,B\n5" pipe,"ab"cd\n',
+        'A,B\n"' + 'long, ""quoted""\n' * 100_000 + '",x\n',
     ]
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, content string")
     cells = csv_cells(df, ["path"]).collect()
