@@ -69,6 +69,14 @@ def first_request_body(configs: DataFrame) -> Column:
     )
 
 
+def first_requests(configs: DataFrame) -> DataFrame:
+    """Each endpoint's first request as the HTTP source takes it, with its configured headers."""
+    return configs.select(
+        F.col("endpointID").alias("request_id"), F.upper("requesttype").alias("method"), first_request_url(configs).alias("url"),
+        first_request_body(configs).alias("body"), pairs_to_map(F.col("headers")).alias("headers"),
+    )
+
+
 def build_requests(configs: DataFrame) -> DataFrame:
     return configs.select(
         "endpointID",

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: UTC instants, and duplicate JSON
@@ -114,25 +114,13 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set(_SHIPPED_CONF, "true")
 
 
-# Persisted intermediate results kept for reuse, oldest first. Dropping one only
-# costs a recomputation from its (bounded) lineage, never correctness.
-_REUSED: list[DataFrame] = []
-REUSE_LIMIT = 24
+def scratch_folder(spark: SparkSession) -> str:
+    """Path of a new folder in the shared checkpoint folder; the caller creates it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
 
 
-def keep_for_reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, spilling to disk) so later steps reuse it.
-
-    Used for short, bounded lineages such as one level of the JSON walk; long
-    iterative lineages are cut with ``materialize`` instead.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _REUSED.append(df)
-    while len(_REUSED) > REUSE_LIMIT:
-        old = _REUSED.pop(0)
-        try:
-            old.unpersist(blocking=False)
-        except Exception:
-            # Its session may be gone; its cache went with it.
-            pass
-    return df
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and return it re-read, for results that must not be worked out again, such as replies of an API."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
