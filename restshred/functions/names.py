@@ -6,6 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: In locations, these stand for a '.' and a '[' that belong to a key, so that different places never look the same.
+KEY_DOT, KEY_BRACKET = "\u001e", "\u001d"
+
+
+def key_in_location(key: Column) -> Column:
+    return F.translate(key, ".[", KEY_DOT + KEY_BRACKET)
+
+
+def shown_location(location: Column) -> Column:
+    """A location as people write it."""
+    return F.translate(location, KEY_DOT + KEY_BRACKET, ".[")
+
+
 def endpoint_table_name(custom_name: Column, endpoint: Column) -> Column:
     """Root table name E: the custom endpoint name, else the endpoint path,
     upper-cased, with '/', '.' and white space made '_'."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restshred.functions.names import warehouse_name
+from restshred.functions.names import shown_location, warehouse_name
 from restshred.operators.joins import join_small
 
 SEP = "\u001f"
@@ -28,7 +28,7 @@ def element_key(root: Column, path: Column) -> Column:
 
 def child_table_name(root_name: Column, table_path: Column) -> Column:
     """E, '_', then the table path's keys upper-cased with '.' and '/' made '_'."""
-    return F.concat(root_name, F.lit("_"), warehouse_name(table_path))
+    return F.concat(root_name, F.lit("_"), warehouse_name(shown_location(table_path)))
 
 
 def keyed_elements(nodes: DataFrame, root_names: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ next is derived from it, which computes every level once and cuts the lineage, s
 later steps never recompute the records feeding the walk.
 
 Node columns
-  path          location with positions: ``jobs[1].tasks[0].n`` ('' is the record)
+  path          location with positions: ``jobs[1].tasks[0].n`` ('' is the record); here and in
+                ``table_path`` and the anchors, ``key_in_location`` marks dots of the keys themselves
   spath         schema path, array steps as ``[]``: ``jobs[].tasks[].n``
   table_path    path of the table a node belongs to: keys joined by '.', an array
                 nested directly in an array adding ``.item``
@@ -36,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
+from restshred.functions.names import key_in_location
 from restshred.session import materialize
 
 NODE_COLUMNS = [
@@ -129,14 +131,14 @@ def walk(
         is_idx = F.col("_key").isNull()
         key = F.col("_key")
 
-        def join_key(base):
+        def join_key(base, key=key_in_location(F.col("_key"))):
             return F.when(base == "", key).otherwise(F.concat(base, F.lit("."), key))
 
         child = exploded.select(
             *key_cols,
             F.when(is_idx, F.concat(F.col("path"), F.lit("["), F.col("_pos").cast("string"), F.lit("]")))
             .otherwise(join_key(F.col("path"))).alias("path"),
-            F.when(is_idx, F.concat(F.col("spath"), F.lit("[]"))).otherwise(join_key(F.col("spath"))).alias("spath"),
+            F.when(is_idx, F.concat(F.col("spath"), F.lit("[]"))).otherwise(join_key(F.col("spath"), key)).alias("spath"),
             F.when(is_idx & F.col("via_index"), F.concat(F.col("table_path"), F.lit(".item")))
             .when(is_idx, F.col("table_path"))
             .otherwise(join_key(F.col("table_path"))).alias("table_path"),

@@ -173,6 +173,10 @@ def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None
         )
         typed.write.mode("overwrite").parquet(f"{root}/{customer}/{api}/total/{table_name}")
         manifest.append((customer, api, table_name, path, len(cols)))
+    filled = {(customer, api) for customer, api, *_ in tables}
+    for group in stale.collect():
+        if (group.customer, group.api) not in filled:  # no export is left: the bundle is empty
+            spark.createDataFrame([], "table_name string").write.mode("overwrite").parquet(f"{root}/{group.customer}/{group.api}/total/_tables")
     counts = body.groupBy("path").agg(F.count_distinct("rec").alias("row_count"))
     man = spark.createDataFrame(manifest, "customer string, api string, table_name string, path string, column_count int")
     out = man.join(counts, "path", "left").select(

@@ -19,7 +19,7 @@ from restshred.operators.tables import TableSet, shred_tables
 from restshred.operators.walk import walk
 from restshred.plans.context import Extraction
 from restshred.plans.paging_reports import collect_payloads, next_link_hops, offset_plans, static_limit_pages
-from restshred.session import output_root
+from restshred.session import materialize, output_root
 from restshred.sinks import files as FS
 from restshred.sinks import warehouse as WH
 
@@ -141,9 +141,7 @@ def append_batches(df: DataFrame, dest: Destinations, database: str, schema: str
     indexed.drop("idx").write.partitionBy("_batch").parquet(f"{base}/_v/{version}")
     written = spark.read.parquet(f"{base}/_v/{version}")
     sizes = sorted((r._batch, r.n) for r in written.groupBy("_batch").agg(F.count(F.lit(1)).alias("n")).collect())
-    spark.createDataFrame([(version, sum(n for _, n in sizes))], "version string, rows bigint").coalesce(1).write.mode("overwrite").json(
-        f"{base}/_current"
-    )
+    WH.point_to(spark, base, version, sum(n for _, n in sizes))
     return sizes
 
 
@@ -306,7 +304,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "endpoint_id", "run_id", F.lit("rows_written").alias("event"), "table_name", F.col("records").cast("long"),
         WH.written_log(F.col("records"), F.col("database"), F.col("schema"), F.col("table_name")).alias("log"),
     )
-    with_records = counts.select("run_id").distinct()
+    with_records = materialize(x.records().select("run_id").distinct())  # of any type, tables or none
     completed = x.runs.filter(F.col("status") == "complete").join(with_records, "run_id", "left_semi").select(
         "endpoint_id", "run_id", F.lit("completed").alias("event"), F.lit(None).cast("string").alias("table_name"),
         F.lit(None).cast("long").alias("records"), F.lit(WH.COMPLETED_LOG).alias("log"),
@@ -338,23 +336,26 @@ def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_load(spark: SparkSession, tables_dir: str, show_rows: int = 10) -> DataFrame:
-    """Read every loaded table back and compare its count with its audit record."""
+    """Read every loaded table back, show its first rows by key, and compare its count with its row in the audit table."""
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark)
     ts, results = _loaded_tables(x, dest)
     cfg = _config_rows(x)
 
     def check(item):
-        ep, run, name, audited = item
+        ep, run, name, _ = item
         c = cfg[ep]
         table = WH.read_table(spark, dest.warehouse, c.database, c.schema, name)
         first_col = table.columns[0]
-        table.orderBy(first_col).limit(show_rows).collect()
-        return (ep, name, table.count(), audited)
-
-    rows = _parallel(check, results)
-    out = spark.createDataFrame(rows, "endpoint_id string, table_name string, loaded_rows bigint, audited_rows bigint")
-    return out.withColumn("ok", F.col("loaded_rows") == F.col("audited_rows"))
+        table.orderBy(first_col).show(show_rows)
+        return (ep, run, name, table.count())
+
+    loaded = spark.createDataFrame(_parallel(check, results), "endpoint_id string, run_id bigint, table_name string, loaded_rows bigint")
+    keys = ["endpoint_id", "run_id", "table_name"]
+    written = WH.read_audit(spark, dest.warehouse).where("event = 'rows_written'")
+    audited = written.groupBy(*keys).agg(F.max_by("records", "logged_at").alias("audited_rows"))
+    out = loaded.join(audited, keys, "left").select("endpoint_id", "table_name", "loaded_rows", "audited_rows")
+    return out.withColumn("ok", F.coalesce(F.col("loaded_rows") == F.col("audited_rows"), F.lit(False)))
 
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def _integer_value(v):
 def paging_values(pages: DataFrame, configs: DataFrame) -> DataFrame:
     """page_limit, page_count and next_link read at the endpoint's configured paths.
 
-    Expects de-duplicated pages with the parsed body in ``v``; keeps object bodies.
+    Expects de-duplicated pages with the parsed body in ``v``. Bodies other than objects have none.
     """
     cfg = configs.select(
         F.col("endpointID").alias("endpoint_id"),
@@ -68,7 +68,7 @@ def paging_values(pages: DataFrame, configs: DataFrame) -> DataFrame:
         F.col("offsetPagination.count").alias("_count_path"),
         F.col("nextLink").alias("_link_path"),
     )
-    p = join_small(pages.filter(jsonv.variant_type(F.col("v")).startswith("OBJECT")), cfg, "endpoint_id", "left")
+    p = join_small(pages, cfg, "endpoint_id", "left")
     v = F.col("v")
     link = jsonv.dotted_get(v, F.col("_link_path"))
     link_text = F.when(jsonv.variant_type(link) == "STRING", F.regexp_replace(F.try_variant_get(link, "$", "string"), r"^\s+|\s+$", ""))
@@ -84,6 +84,7 @@ def extract_json_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paging values (page size, total, next link) carried by every object response."""
     x = Extraction(spark, tables_dir)
     pages = x.pages(["request_id", "endpoint_id", "body"]).select("request_id", "endpoint_id", jsonv.parse(F.col("body")).alias("v"))
+    pages = pages.filter(jsonv.variant_type(F.col("v")).startswith("OBJECT"))
     return paging_values(pages, x.configs).select("request_id", "endpoint_id", "page_limit", "page_count", "next_link")
 
 

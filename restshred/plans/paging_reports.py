@@ -38,7 +38,7 @@ def _classified_for(x: Extraction, paginations: tuple[str, ...]) -> DataFrame:
 def offset_plans(x: Extraction) -> DataFrame:
     """Planned pages of every offset-paged run, with whether each was recorded."""
     pages = _classified_for(x, ("offset", "lookup"))
-    firsts = paging_values(pages.filter((F.col("page_no") == 0) & (F.col("outcome") == OK)), x.configs)
+    firsts = paging_values(pages.filter((F.col("page_no") == 0) & (F.col("outcome") == OK) & jsonv.variant_type(F.col("v")).startswith("OBJECT")), x.configs)
     firsts = firsts.dropDuplicates(["run_id"])
     base = Q.build_requests(x.configs).select(F.col("endpointID").alias("endpoint_id"), F.col("url").alias("base_url"))
     plan = G.offset_plan(join_small(firsts.select("run_id", "endpoint_id", "page_limit", "page_count"), base, "endpoint_id", "left"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
-from restshred.functions.names import warehouse_name
+from restshred.functions.names import shown_location, warehouse_name
 from restshred.functions.timestamps import is_zoned_timestamp, to_utc_instant
 from restshred.operators import pages as P
 from restshred.operators.flatten import flatten_cells, root_short_name
@@ -237,16 +237,12 @@ def promote_timestamps(spark: SparkSession, tables_dir: str, on_error: str = "nu
     matched = is_zoned_timestamp(F.col("text"))
     flags = cells.groupBy("endpoint_id", "column_name").agg(F.max(matched.cast("int")).alias("_m")).filter(F.col("_m") == 1)
     out = cells.join(flags.drop("_m"), ["endpoint_id", "column_name"], "left_semi").select(
-        *REC, "column_name", to_utc_instant(F.col("text")).alias("ts"), matched.alias("matched"),
+        *REC, "column_name", to_utc_instant(F.col("text")).alias("ts"), matched.alias("matched"), "text"
     )
     if on_error == "raise":
-        out = out.withColumn(
-            "ts",
-            F.when(F.col("matched") | (F.col("ts").isNull() & F.lit(False)), F.col("ts")).otherwise(
-                F.raise_error(F.lit("value is not a zoned ISO-8601 timestamp"))
-            ),
-        )
-    return out
+        failed = F.raise_error(F.lit("value is not a zoned ISO-8601 timestamp"))
+        out = out.withColumn("ts", F.when(F.col("matched") | (F.col("text") == ""), F.col("ts")).otherwise(failed))
+    return out.drop("text")
 
 
 def element_cells(nodes: DataFrame, anchor_shape: str) -> DataFrame:
@@ -266,7 +262,7 @@ def booleans_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         *REC, F.lit("").alias("elem_path"), "column_name", "text", "kind"
     )
     children = [
-        element_cells(nodes, shape).select(*REC, F.col("anchor").alias("elem_path"), "column_name", "text", "kind")
+        element_cells(nodes, shape).select(*REC, shown_location(F.col("anchor")).alias("elem_path"), "column_name", "text", "kind")
         for shape in ("ki", "kiki")
     ]
     cells = root.unionByName(children[0]).unionByName(children[1])

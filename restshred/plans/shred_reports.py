@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
+from restshred.functions.names import shown_location
 from restshred.operators import pages as P
 from restshred.operators import shred as K
 from restshred.operators.flatten import flatten_cells, full_name, root_short_name
@@ -45,7 +46,7 @@ def assign_nested_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extraction(spark, tables_dir)
     return _keyed(x).select(
         "endpoint_id", "request_id", F.col("pos").cast("long").alias("pos"),
-        F.col("path").alias("elem_path"), "table_path", "gid", "parent_gid",
+        shown_location(F.col("path")).alias("elem_path"), shown_location(F.col("table_path")).alias("table_path"), "gid", "parent_gid",
     )
 
 
@@ -63,7 +64,7 @@ def unnest_level1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _path_rows(x: Extraction, shape: str) -> DataFrame:
     rows = _object_rows_of_shape(x, shape)
-    return rows.select(*ELEM_COLS[:3], F.col("pos").cast("long").alias("pos"), F.col("path").alias("elem_path"), "gid", "parent_gid")
+    return rows.select(*ELEM_COLS[:3], F.col("pos").cast("long").alias("pos"), shown_location(F.col("path")).alias("elem_path"), "gid", "parent_gid")
 
 
 def unnest_level2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def flatten_child(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = nodes.withColumn("array_key", F.regexp_extract("anchor", r"^(.*)\[[0-9]+\]$", 1))
     cells = flatten_cells(nodes, ["endpoint_id", "array_key"], 2, full_name)
     return cells.select(
-        "endpoint_id", "request_id", F.col("pos").cast("long").alias("pos"), "array_key",
+        "endpoint_id", "request_id", F.col("pos").cast("long").alias("pos"), shown_location(F.col("array_key")).alias("array_key"),
         F.regexp_extract("anchor", r"\[([0-9]+)\]$", 1).cast("long").alias("elem_pos"),
         "column_name", F.col("text").alias("value"),
     )

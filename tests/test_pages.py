@@ -7,6 +7,7 @@ import json
 from recorded import config, page, run, write_tables
 
 from restshred.plans import page_reports as PR
+from restshred.plans import paging_reports
 
 
 def _folder(spark, tmp_path):
@@ -113,3 +114,11 @@ def test_timestamp_detection_sample_takes_first_records_in_page_order(spark, tmp
     folder = write_tables(spark, tmp_path, configs, [run(1, "ep-1")], pages)
     by_n = {n: [(r.string_cells, r.matched) for r in S.detect_timestamp_columns(spark, folder, sample=n).collect()] for n in (2, 3, None)}
     assert by_n == {2: [(2, 0)], 3: [(3, 1)], None: [(5, 2)]}
+
+
+def test_a_list_page_ends_a_link_chain_and_stays_in_it(spark, tmp_path):
+    link = "https://api.example.test/v1/orders?skip=1"
+    pages = [page("p0", 1, "ep-1", 0, {"next": link, "data": [1, 2]}), page("p1", 1, "ep-1", 1, [{"id": 3}])]
+    tables = write_tables(spark, tmp_path, [config("ep-1", "next_link", nextLink="next")], [run(1, "ep-1")], pages)
+    rows = paging_reports.rest_next_link_scan(spark, tables).collect()
+    assert sorted((r.hop, r.request_id, r.data_size) for r in rows) == [(0, "p0", 2), (1, "p1", None)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import json
 
+import pytest
 from recorded import config, page, run, write_tables
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -112,3 +113,11 @@ def test_shred_matches_brute_force(spark, tmp_path_factory, docs):
         # Different array paths that map to one table name are refused by design.
         return
     assert got == expected, json.dumps(docs)
+
+
+def test_keys_that_hold_dots_never_share_an_element_key(spark, tmp_path):
+    tables = _golden(spark, tmp_path, [{"a.b": [1], "a": {"b": [2]}}])
+    rows = R.assign_nested_keys(spark, tables).collect()
+    assert [r.elem_path for r in rows] == ["a.b[0]"] * 2 and len({r.gid for r in rows}) == 2
+    with pytest.raises(ValueError, match="collide"):
+        R.shred_full(spark, tables)
