@@ -37,11 +37,11 @@ def _letter_numbers() -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
+def _trigram_vectors(numbers: np.ndarray) -> np.ndarray:
+    """Vectors of trigrams, each given as the number that its three letters' numbers make up."""
     letter = np.random.default_rng(3).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
     first, second = np.roll(letter, 2, axis=1), np.roll(letter, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letter[None, None, :]).reshape(-1, DIMENSIONS)
+    return first[numbers // LETTERS**2] * second[numbers // LETTERS % LETTERS] * letter[numbers % LETTERS]
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
@@ -75,7 +75,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
             column = np.zeros(LETTERS**3, np.int64)
             column[seen] = np.arange(len(seen))
             counts = np.bincount(piece * len(seen) + column[trigram], minlength=len(pieces) * len(seen)).reshape(len(pieces), -1)
-            np.add.at(out, owners, counts.astype(np.float32) @ _trigram_vectors()[seen].astype(np.float32))
+            np.add.at(out, owners, counts.astype(np.float32) @ _trigram_vectors(seen).astype(np.float32))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from restshred.llm.staging import in_small_batches
+from restshred.llm.texts import release_memory
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -89,11 +90,6 @@ class WordIds:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _loaded(tokenizer: bytes) -> WordIds:
-    return WordIds(tokenizer)
-
-
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 with the smallest |a @ x - b|, by growing the set of columns in use (Lawson and Hanson)."""
     x = np.zeros(a.shape[1])
@@ -186,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _loaded(tokenizer.value)
+        words = WordIds(tokenizer.value)
         first = TaskContext.get().partitionId() << 36
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         ids: list[bytes] = []
@@ -214,5 +210,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     ids, doc_ids, size = [], [], 0
         if ids:
             yield block()
+        del words, ids
+        release_memory()  # Spark keeps the Python process for later tasks
 
     return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, ", ".join(f"`{name}` bigint" for name in names))

@@ -21,6 +21,7 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session set to send Python tasks a thousand rows at a time, since whole texts can be long."""
+    """``docs``, with the session set to send Python tasks a thousand rows or 4 MB at a time, since whole texts can be long."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return docs
