@@ -26,7 +26,6 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from restshred.llm.staging import in_small_batches
-from restshred.llm.texts import release_memory
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -34,7 +33,7 @@ BLOCK_TOKENS = 4_000_000
 #: Lengths are rounded up to one of so many classes.
 CLASSES = 64
 #: Words that a task remembers the ids of before it starts anew, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 250_000, 64
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
 
 #: Letters that have one lower-case form and no decomposed spelling in a word like this, and punctuation behind them.
 LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+)([.,;:!?]*)")
@@ -90,6 +89,12 @@ class WordIds:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@lru_cache(maxsize=1)
+def _loaded(tokenizer: bytes) -> WordIds:
+    """One encoder for all tasks of a Python process, so that words are remembered from task to task."""
+    return WordIds(tokenizer)
+
+
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 with the smallest |a @ x - b|, by growing the set of columns in use (Lawson and Hanson)."""
     x = np.zeros(a.shape[1])
@@ -182,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer.value)
+        words = _loaded(tokenizer.value)
         first = TaskContext.get().partitionId() << 36
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         ids: list[bytes] = []
@@ -210,7 +215,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     ids, doc_ids, size = [], [], 0
         if ids:
             yield block()
-        del words, ids
-        release_memory()  # Spark keeps the Python process for later tasks
 
     return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, ", ".join(f"`{name}` bigint" for name in names))
