@@ -1,14 +1,17 @@
 """Find licence notices: fixed phrases by their place, and known notices by an exact set-similarity join.
 
-A line of a document matches a notice if it holds at least a given share of the notice's distinct words. To find
-every such line without comparing all lines with all notices, words are ordered by how rare they are in the whole
-corpus. A line that holds enough of a notice must share a word with it among the first few of either; lines with
-too few of the words, or that first meet too far back, can't reach the share. What remains is counted exactly.
+A text is cut into overlapping blocks of words, so that each notice lies whole in one of them whatever its line breaks.
+A block matches a notice if it holds at least a given share of the notice's distinct words. To find every such block
+without comparing all blocks with all notices, words are ordered by how rare they are in the whole corpus. A block that
+holds enough of a notice must share a word with it among the first few of either; blocks with too few of the words, or
+that first meet too far back, can't reach the share. What remains is counted exactly.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +54,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where the words of a phrase stand one after another), ``first_word``
     and ``last_word`` (their smallest and largest start, counted in words from 0; null without any), ``base_labels``,
     ``labels`` (with those of notices; both sorted, distinct, joined by commas) and ``score``: the largest share of a notice's
-    words that a line holds if it reaches ``containment``, 1 with a phrase, else 0. A null text is an empty one.
+    words that a block holds if it reaches ``containment``, 1 with a phrase, else 0. A null text is an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     phrase_words = {p: p.split() for p in phrases}
@@ -61,16 +64,24 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     notice_words = {label: sorted(set(notice.split())) for label, notice in notices.items()}
     vocabulary = sorted({w for words in notice_words.values() for w in words})
     fewest = min(_needed(words, containment) for words in notice_words.values())
-    # Only a notice's words can count, so of each line just those are kept, and lines with too few of them go at once.
-    lines = F.transform(F.split(F.lower(text), "\n"), lambda line: F.array_intersect(F.split(line, f"{_BETWEEN}+"), F.lit(vocabulary)))
+    # A text that lacks too many words of every notice has no block with enough of them. An array of one holds its words,
+    # so that they are looked up once for all notices.
+    held = F.array(F.array_intersect(F.split(F.lower(text), f"{_BETWEEN}+"), F.lit(vocabulary)))
+    has_enough = lambda h, words: F.size(F.array_intersect(h, F.lit(words))) >= _needed(words, containment)
+    may_match = F.exists(held, lambda h: (F.size(h) >= fewest) & reduce(or_, [has_enough(h, words) for words in notice_words.values()]))
     scanned = staged(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
         F.regexp_count(text, F.lit(f"{_WORD}+")).cast("bigint").alias("n_words"),
-        F.when(has_phrase, _words(text)).alias("words"),
-        F.filter(lines, lambda line: F.size(line) >= fewest).alias("lines"),
+        F.when(has_phrase | may_match, _words(text)).alias("words"),
     ))
 
-    blocks = scanned.where(F.size("lines") > 0).select("row", F.posexplode("lines").alias("line", "words"))
+    # Blocks are twice as long as the longest notice and start at every such length. Only a notice's words can count, so
+    # of each block just those are kept, and blocks with too few of them go at once.
+    step = max(len(notice.split()) for notice in notices.values())
+    first_words = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
+    cut = F.transform(first_words, lambda first: F.array_intersect(F.slice("words", first, 2 * step), F.lit(vocabulary)))
+    cut = F.filter(cut, lambda block: F.size(block) >= fewest)
+    blocks = staged(scanned.where("words is not null").select("row", F.posexplode(cut).alias("block", "words")))
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()  # at most the notices' words
     rarity = {r["word"]: (r["count"], r["word"]) for r in counts}
     order = sorted(vocabulary, key=lambda w: rarity.get(w, (0, w)))
@@ -80,8 +91,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
         index += [(word, label, place, needed, ordered) for place, word in enumerate(ordered[: len(ordered) - needed + 1])]
     index = docs.sparkSession.createDataFrame(index, "word string, label string, place int, needed int, notice array<string>")
 
-    ordered_line = F.filter(F.lit(order), lambda w: F.array_contains("words", w))
-    tokens = blocks.select("row", "line", ordered_line.alias("words")).select("row", "line", "words", F.posexplode("words").alias("at", "word"))
+    ordered_block = F.filter(F.lit(order), lambda w: F.array_contains("words", w))
+    tokens = blocks.select("row", "block", ordered_block.alias("words")).select("row", "block", "words", F.posexplode("words").alias("at", "word"))
     room = 1 + F.least(F.size("notice") - F.col("place"), F.size("words") - F.col("at")) - 1
     near = (F.size("words") >= F.col("needed")) & (F.col("at") <= F.size("words") - F.col("needed")) & (room >= F.col("needed"))
     pairs = tokens.join(F.broadcast(index), "word").where(near)

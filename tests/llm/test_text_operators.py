@@ -73,6 +73,20 @@ def test_license_places_and_labels(docs, texts):
     assert found[1] == found[2] == (0, None, None, "", "") and rows[10].n_words == 300_000
 
 
+def test_license_notices_across_line_breaks(spark):
+    """Common licence headers, wrapped as in source files, at every distance from the start of a made-up text."""
+    headers = {
+        "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:",
+        "mpl": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this",
+    }
+    rows = [(100 * n + before, "filler\n" * before + header + "\nfiller" * 50) for n, header in enumerate(headers.values()) for before in range(45)]
+    rows += [(1000, headers["bsd"].split("\n")[0] + " filler" * 100 + headers["bsd"].split("\n")[1])]
+    found = {r.doc_id: (r.labels, r.score) for r in license_scan.scan(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found.pop(1000) == ("", 0.0)
+    assert found == {100 * n + before: (label, 1.0) for n, label in enumerate(headers) for before in range(45)}
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"Menu \nown line {i}\n\nshared by few {i // 2}", None, "a" if i % 2 else None, "") for i in range(40)]
     rows += [(100, "Menu\nonly here", None, "b", ""), (101, None, None, "a", ""), (102, "", None, "a", "")]
