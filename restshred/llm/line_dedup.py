@@ -9,7 +9,7 @@ from restshred.llm.staging import staged
 from restshred.operators.joins import join_small
 
 #: A line on more than this share of its site's pages is boilerplate, if it is on so many pages at least.
-MAX_SHARE, LEAST_PAGES = 0.05, 4
+MAX_SHARE, LEAST_PAGES = 0.01, 4
 #: Most sites whose lists of boilerplate lines are sent to every task.
 BROADCAST_SITES = 5_000
 

@@ -97,6 +97,14 @@ def test_boilerplate_lines(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_of_a_large_site(spark):
+    """A header on 3 % and a footer on 2 % of 1,000 pages go; lines that only five or ten pages share stay."""
+    lines = lambda i: [*["Header"] * (i % 100 < 3), f"own line {i}", *["ten pages"] * (i % 100 == 50), *["five pages"] * (i % 200 == 60), *["Footer"] * (i % 50 == 7)]
+    docs = spark.createDataFrame([(i, "\n".join(lines(i)), None, "large", "") for i in range(1000)], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: "\n".join(x for x in lines(i) if x not in ("Header", "Footer")) for i in range(1000)}
+
+
 def test_languages_of_unseen_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").selectExpr("*", "'x' as score", "doc_id % 4 = 2 as held_out")
     found = language_id.identify(docs, language_id.learn_profiles(docs.where("not held_out")))
