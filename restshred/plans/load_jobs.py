@@ -25,6 +25,8 @@ from restshred.sinks import warehouse as WH
 
 APPEND_BATCH_ROWS = 100_000
 WRITE_THREADS = 8
+# Most keys in one request body of a table-driven endpoint.
+LOOKUP_BATCH_KEYS = 1_000
 
 
 class Destinations:
@@ -234,7 +236,7 @@ def endpoint_unpaged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def endpoint_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole extraction of table-driven endpoints, replies paged by offset."""
-    collect_payloads(spark, tables_dir).write.mode("overwrite").parquet(f"{Destinations(spark).root}/lookup_requests")
+    collect_payloads(spark, tables_dir, LOOKUP_BATCH_KEYS).write.mode("overwrite").parquet(f"{Destinations(spark).root}/lookup_requests")
     return run_family(spark, tables_dir, "lookup")
 
 

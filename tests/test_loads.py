@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import json
 
+from pyspark.sql import functions as F
 from recorded import config, page, run, write_tables
 from test_shred import GOLDEN
 
@@ -77,3 +79,17 @@ def test_wide_tables_edge_cases(spark, tmp_path):
     v = ts.tables[("ep-1", "CO_V")].collect()
     assert len(v) == 4 and collections.Counter((r.A, r.VALUE) for r in v) == collections.Counter({(1, None): 2, (None, 2): 2})
     assert {r.CO_GID for r in v} <= set(keys)
+
+
+def test_lookup_job_sends_its_keys_in_batches(spark, data_dir, tmp_path, monkeypatch):
+    spark.read.parquet(f"{data_dir}/sf0.001/endpoint_configs.parquet").write.parquet(f"{tmp_path}/endpoint_configs.parquet")
+    spark.range(2500).select(F.col("id").alias("account_id")).write.parquet(f"{tmp_path}/lookup_accounts.parquet")
+    monkeypatch.setattr(LJ, "run_family", lambda *args: None)  # only the request bodies matter here
+    spark.conf.set("spark.restshred.outputDir", str(tmp_path / "out"))
+    try:
+        LJ.endpoint_lookup_run(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.restshred.outputDir")
+    sent = spark.read.parquet(f"{tmp_path}/out/lookup_requests").orderBy("batch_no").collect()
+    assert [r.n_keys for r in sent] == [1000, 1000, 500]
+    assert [v for r in sent for request in json.loads(r.body)["requests"] for v in request.values()] == list(range(2500))
