@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
-from restshred.operators.joins import join_small
 from restshred.session import materialize
 
 
@@ -98,41 +99,57 @@ def next_link_chains(pages: DataFrame) -> DataFrame:
     return reach.select("run_id", F.col("node").alias("request_id"), "hop")
 
 
-def global_index(df: DataFrame, order_cols: list, parts: int | None = None) -> DataFrame:
-    """Add a 0-based ``idx`` in the global order of ``order_cols`` without one-task ranking.
+def free_name(df: DataFrame, stem: str) -> str:
+    """A column name starting with ``stem`` that ``df`` doesn't have, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    return next(name for i in itertools.count() if (name := f"_{stem}_{i}").lower() not in taken)
+
 
-    Rows are range-partitioned and sorted; each partition is ranked locally and the
-    partition sizes (one small row per partition) give every partition its offset.
+def _range_sorted(df: DataFrame, order_cols: list, parts: int | None) -> tuple[DataFrame, str]:
+    """``df`` stored in range partitions sorted by ``order_cols``, and the name of an added column with each row's place.
+
+    A place is the partition's number times 2**33 plus the position in it. A tiebreaker lets the range
+    partitioner split a value that holds many rows.
     """
     n = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    # A tiebreaker lets the range partitioner split a value that holds many rows.
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    order = [*order_cols, F.col("_tie")]
-    ranged = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    local = materialize(local)
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    out = join_small(local, offsets, "_pid", "left")
-    return out.withColumn("idx", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_tie")
-
-
-def prefix_sums(df: DataFrame, order_cols: list, weight: str, parts: int | None = None) -> DataFrame:
-    """Add ``before``: the sum of ``weight`` over all rows earlier in the global order.
-
-    Same scheme as ``global_index``: range-partition and sort, sum within each partition,
-    then offset every partition by the totals of the partitions before it.
+    tie, place = free_name(df, "tie"), free_name(df, "place")
+    order = [*order_cols, F.col(tie)]
+    ranged = df.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return materialize(ranged.drop(tie).withColumn(place, F.monotonically_increasing_id())), place
+
+
+def _add_offsets(ordered: DataFrame, part, totals, local, name: str) -> DataFrame:
+    """``name``: ``local`` plus the ``totals`` of all earlier partitions. The offsets have one row for each partition."""
+    key, offset = free_name(ordered, "part"), free_name(ordered, "offset")
+    sizes = ordered.groupBy(part.alias(key)).agg(totals.alias(offset))
+    earlier = F.sum(offset).over(Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(key, F.coalesce(earlier, F.lit(0)).alias(offset))
+    return ordered.withColumn(key, part).join(F.broadcast(offsets), key).withColumn(name, (F.col(offset) + local).cast("long")).drop(key, offset)
+
+
+def global_index(df: DataFrame, order_cols: list, parts: int | None = None, name: str = "idx") -> DataFrame:
+    """Add a 0-based ``name`` in the global order of ``order_cols`` without one-task ranking.
+
+    Rows are range-partitioned and sorted; the partition sizes (one small row per partition)
+    give every partition its offset. ``name`` must not be a column of ``df`` in any case.
     """
-    n = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    order = [*order_cols, F.col("_tie")]
-    ranged = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = materialize(ranged.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0))))
-    totals = local.groupBy("_pid").agg(F.sum(weight).alias("_t"))
-    offsets = totals.select("_pid", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
-    out = join_small(local, offsets, "_pid", "left")
-    return out.withColumn("before", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_tie")
+    ordered, place = _range_sorted(df, order_cols, parts)
+    local = F.col(place).bitwiseAND(F.lit((1 << 33) - 1))
+    return _add_offsets(ordered, F.shiftright(place, 33), F.count(F.lit(1)), local, name).drop(place)
+
+
+def prefix_sums(df: DataFrame, order_cols: list, weight: str, parts: int | None = None, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows earlier in the global order.
+
+    Same scheme as ``global_index``: sum within each sorted partition, then offset every
+    partition by the totals of the partitions before it.
+    """
+    ordered, place = _range_sorted(df, order_cols, parts)
+    part = F.shiftright(place, 33)
+    earlier = Window.partitionBy(part).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    local = free_name(ordered, "local")
+    summed = ordered.withColumn(local, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    return _add_offsets(summed, part, F.coalesce(F.sum(weight), F.lit(0)), F.col(local), name).drop(place, local)
 
 
 def payload_batches(values: DataFrame, value_col: str, key: str, batch_size: int | None) -> DataFrame:
@@ -141,12 +158,12 @@ def payload_batches(values: DataFrame, value_col: str, key: str, batch_size: int
     ``batch_size=None`` keeps every value in batch 0; a positive size cuts the sorted
     values into consecutive slices, each built by one bounded group.
     """
-    order = [F.col(value_col).asc_nulls_last()]
+    values = values.select(F.col(value_col).alias("v"))
     if batch_size is None:
-        indexed = values.select(F.col(value_col).alias("v")).withColumn("batch_no", F.lit(0).cast("long"))
+        indexed = values.withColumn("batch_no", F.lit(0).cast("long"))
         grouped = indexed.groupBy("batch_no").agg(F.sort_array(F.collect_list(F.struct(F.col("v").isNull().alias("n"), F.col("v").alias("v")))).alias("items"))
     else:
-        indexed = global_index(values.select(F.col(value_col)), order).select(F.col(value_col).alias("v"), "idx")
+        indexed = global_index(values, [F.col("v").asc_nulls_last()])
         indexed = indexed.withColumn("batch_no", F.floor(F.col("idx") / batch_size).cast("long"))
         grouped = indexed.groupBy("batch_no").agg(F.sort_array(F.collect_list(F.struct(F.col("idx").alias("n"), F.col("v").alias("v")))).alias("items"))
     body = F.to_json(F.struct(F.transform("items", lambda it: F.create_map(F.lit(key), it["v"])).alias("requests")))

@@ -10,11 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restshred.functions.names import endpoint_table_name
+from restshred.functions.names import endpoint_table_name, quote_identifier
 from restshred.operators import pages as P
 from restshred.operators import shred as K
 from restshred.operators.joins import join_small
-from restshred.operators.paging import global_index
+from restshred.operators.paging import free_name, global_index
 from restshred.operators.tables import TableSet, shred_tables
 from restshred.operators.walk import walk
 from restshred.plans.context import Extraction
@@ -136,13 +136,13 @@ def append_batches(df: DataFrame, dest: Destinations, database: str, schema: str
     one job into the new version, every row exactly once, and each batch is audited.
     """
     spark = df.sparkSession
-    first = df.columns[0]
-    indexed = global_index(df, [F.col(first)]).withColumn("_batch", F.floor(F.col("idx") / batch_rows).cast("long"))
+    index, batch = free_name(df, "index"), free_name(df, "batch")
+    indexed = global_index(df, [F.col(quote_identifier(df.columns[0]))], name=index).withColumn(batch, F.floor(F.col(index) / batch_rows).cast("long"))
     base = WH.table_dir(dest.warehouse, database, schema, table)
     version = uuid.uuid4().hex
-    indexed.drop("idx").write.partitionBy("_batch").parquet(f"{base}/_v/{version}")
+    indexed.drop(index).write.partitionBy(batch).parquet(f"{base}/_v/{version}")
     written = spark.read.parquet(f"{base}/_v/{version}")
-    sizes = sorted((r._batch, r.n) for r in written.groupBy("_batch").agg(F.count(F.lit(1)).alias("n")).collect())
+    sizes = sorted((r.batch_no, r.n) for r in written.groupBy(F.col(batch).alias("batch_no")).agg(F.count(F.lit(1)).alias("n")).collect())
     WH.point_to(spark, base, version, sum(n for _, n in sizes))
     return sizes
 
