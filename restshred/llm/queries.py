@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restshred.llm import byte_bpe, language_id, license_scan, line_dedup, near_dups, packing, pivot_search, quality, sharding, url_filter
+from restshred.llm import byte_bpe, language_id, license_scan, line_dedup, near_dups, packing, pivot_search, quality, resampling, sharding, url_filter, warc
 from restshred.sources.tables import read_table
 
 #: Hosts and paths with a fixed verdict.
@@ -79,3 +79,13 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"), sharding.balanced_tree(SHARDS))
+
+
+def resembling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark's texts, and the tenth that is drawn."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives hold of every page."""
+    return warc.archived_pages(read_table(spark, tables_dir, "pages"))

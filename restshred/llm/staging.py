@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from restshred.session import ensure_checkpoint_dir
+from restshred.session import ensure_checkpoint_dir, ship_package
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def staged(df: DataFrame) -> DataFrame:
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, with the session set to send Python tasks a thousand rows or 4 MB at a time, since whole texts can be long."""
+    ship_package(docs.sparkSession)
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return docs
