@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,62 +27,78 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from restshred.llm.staging import in_small_batches
+from restshred.llm.texts import release_memory
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 BLOCK_TOKENS = 4_000_000
 #: Lengths are rounded up to one of so many classes.
 CLASSES = 64
-#: Words that a task remembers the ids of before it starts anew, and the longest word worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+#: Bytes that the ids of known words may take, about, and the longest word worth remembering.
+REMEMBERED_BYTES, REMEMBERED_CHARS = 80_000_000, 64
+#: Bytes of a remembered word besides its characters and ids: two objects and their place in a dictionary.
+WORD_BYTES = 200
 
-#: Letters that have one lower-case form and no decomposed spelling in a word like this, and punctuation behind them.
-LATIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+)([.,;:!?]*)")
+#: Letters that have one lower-case form and no decomposed spelling in a word like this.
+LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
+#: Punctuation that is encoded apart from the word before it.
+MARKS = ".,;:!?"
 
 Piece = tuple[int, int, int]  # document, start, length
 
 
 class WordIds:
-    """Ids of whole texts. Tokens of this vocabulary never span a space or line feed, so each word is encoded once."""
+    """Ids of whole texts. Tokens of this vocabulary never span a space or line feed, so each word is encoded once.
+
+    Known words are kept in two generations. When the young one has taken its half of the memory, it replaces the old
+    one; words of the old one that come up again join the young one. So frequent words stay, however many rare ones pass.
+    """
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         steps = ByteLevel(add_prefix_space=False, use_regex=False)
         #: How the vocabulary writes letters beyond ASCII.
         self.letters = {c: steps.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x180)}
+        self.marks = {"": b""}
+        self.merges = self.tokenizer.model.tokenize
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) * WORD_BYTES > REMEMBERED_BYTES // 2:
+            self.old, self.known = self.known, {}
         known = self.known.get
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         ids = [list(map(known, words)) for words in split]
         partial = [i for i, found in enumerate(ids) if None in found]
         if partial:
-            fresh = list({word for i in partial for word, found in zip(split[i], ids[i], strict=True) if found is None})
-            self.known.update(zip(fresh, self._encode_words(fresh), strict=True))
+            missing = {word for i in partial for word, found in zip(split[i], ids[i], strict=True) if found is None}
+            old, encode = self.old.get, self._encode_word
+            self.known.update([(word, old(word) or encode(word)) for word in missing])
             for i in partial:
                 ids[i] = list(map(known, split[i]))
-            for word in fresh:
+            for word in missing:
                 if len(word) > REMEMBERED_CHARS:
                     del self.known[word]
         return [b"".join(found) for found in ids]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Those of Latin letters go straight to the merges, which takes a third of the time."""
-        merges, marks, out = self.tokenizer.model.tokenize, {"": b""}, []
-        for word in words:
-            if parts := LATIN_WORD.fullmatch(word):
-                tokens = merges(parts[1].lower().translate(self.letters))
-                if parts[2] not in marks:
-                    marks[parts[2]] = self._encode_any(parts[2])
-                out.append(struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) + marks[parts[2]])
-            else:
-                out.append(self._encode_any(word))
-        return out
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word. One of Latin letters goes straight to the merges, which takes a third of the time."""
+        letters = word.rstrip(MARKS)
+        if letters.isascii() and letters.isalpha():
+            tokens = self.merges(letters.lower())
+        elif LATIN_WORD.fullmatch(letters):
+            tokens = self.merges(letters.lower().translate(self.letters))
+        else:
+            return self._encode_any(word)
+        marks = word[len(letters) :]
+        if marks not in self.marks:
+            if len(self.marks) > 1000:
+                self.marks = {"": b""}
+            self.marks[marks] = self._encode_any(marks)
+        return array("I", [token.id for token in tokens]).tobytes() + self.marks[marks]
 
     def _encode_any(self, text: str) -> bytes:
         """Ids of any text, by the tokenizer's whole chain of steps."""
@@ -215,5 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     ids, doc_ids, size = [], [], 0
         if ids:
             yield block()
+        ids, doc_ids = [], []
+        release_memory()
 
     return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, ", ".join(f"`{name}` bigint" for name in names))
