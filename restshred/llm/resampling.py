@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restshred.llm.staging import in_small_batches
+from restshred.llm.staging import in_small_batches, staged
 from restshred.operators.paging import global_index
 
 BUCKETS = 10_000
@@ -170,6 +170,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, run: int = 1
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("bigint")
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296)))
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("may_be_drawn", (F.col("n_words") >= LEAST_WORDS) & F.col("doc_id").isNotNull())
-    placed = global_index(scored, [F.desc("may_be_drawn"), F.desc("score"), F.col("doc_id")], name="place")
+    # Ranking looks at its rows twice, so they are stored first.
+    placed = global_index(staged(scored), [F.desc("may_be_drawn"), F.desc("score"), F.col("doc_id")], name="place")
     n_drawn = placed.agg(F.count_if("may_be_drawn")).first()[0] * percent // 100
     return placed.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") < n_drawn, F.col("place") + 1).alias("rank"))
