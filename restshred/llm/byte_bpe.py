@@ -44,6 +44,7 @@ class ByteBPE:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
         self.usable = set(usable)
+        self.longest = max(map(len, usable))
         self.split = regex.compile(SPLIT)
         self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -91,10 +92,10 @@ class ByteBPE:
         """Tokens of one piece, given as Latin-1 text of its bytes."""
         if text in self.usable:
             return [text]
-        longest = self.automaton.iter_long
+        longest = lambda at: next(self.automaton.iter_long(text[at : at + self.longest]))[1]  # the automaton would copy a whole text
         found: list[str] = []
         position, closed = 0, set()
-        token = next(longest(text))[1]
+        token = longest(0)
         while True:
             last = found[-1] if found else ""
             while token:
@@ -113,7 +114,7 @@ class ByteBPE:
                 position += len(token)
                 if position == len(text):
                     return found
-                token = next(longest(text, position))[1]
+                token = longest(position)
             else:
                 closed.add(position)
                 token = found.pop()

@@ -44,13 +44,16 @@ def _trigram_vectors(numbers: np.ndarray) -> np.ndarray:
     return first[numbers // LETTERS**2] * second[numbers // LETTERS % LETTERS] * letter[numbers % LETTERS]
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts with their numbers, in runs of bounded size; a very long text comes in several pieces."""
+def _pieces(texts: list[str | None]) -> Iterator[tuple[list[tuple[int, bool, bool]], list[str]]]:
+    """Texts in runs of bounded size; a very long text comes in several pieces that overlap by two characters.
+
+    Each piece has its text's number and whether the text starts before it and goes on behind it.
+    """
     owners, pieces, size = [], [], 0
     for i, text in enumerate(texts):
         for at in range(0, len(text or ""), CHUNK_BYTES):
-            owners.append(i)
-            pieces.append(text[at : at + CHUNK_BYTES])
+            owners.append((i, at > 0, at + CHUNK_BYTES < len(text)))
+            pieces.append(text[max(0, at - 2) : at + CHUNK_BYTES])
             size += len(pieces[-1])
             if size >= CHUNK_BYTES // 2 or len(pieces) == 500:
                 yield owners, pieces
@@ -68,6 +71,9 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         trigram = (letter[:-2] * LETTERS + letter[1:-1]) * LETTERS + letter[2:]
         kept = (letter[1:-1] > 0) | ((letter[:-2] > 0) & (letter[2:] > 0))
         ends = np.cumsum([len(p) + 2 for p in pieces])
+        owner, starts_before, goes_on = map(np.array, zip(*owners, strict=True))
+        inner = np.concatenate([ends[goes_on] - 2, (ends - [len(p) + 2 for p in pieces])[starts_before]])
+        kept[inner] = kept[inner + 1] = False  # trigrams with the edge of a cut
         piece = np.repeat(np.arange(len(pieces)), np.diff(ends, prepend=0))[: len(trigram)]
         trigram, piece = trigram[kept[: len(trigram)]], piece[kept[: len(piece)]]
         seen = np.flatnonzero(np.bincount(trigram, minlength=LETTERS**3))
@@ -75,7 +81,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
             column = np.zeros(LETTERS**3, np.int64)
             column[seen] = np.arange(len(seen))
             counts = np.bincount(piece * len(seen) + column[trigram], minlength=len(pieces) * len(seen)).reshape(len(pieces), -1)
-            np.add.at(out, owners, counts.astype(np.float32) @ _trigram_vectors(seen).astype(np.float32))
+            np.add.at(out, owner, counts.astype(np.float32) @ _trigram_vectors(seen).astype(np.float32))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 

@@ -60,11 +60,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers; rows of it for which ``is_query`` holds are the
     queries. A query's own ``vec_id`` is no candidate. Equal scores are ranked by ``vec_id``. Rows that repeat both
-    columns count once; a null id or vector takes no part; vectors of different length aren't compared. Queries and
+    columns are one query and as many candidates; a null id or vector takes no part; vectors of different length aren't compared. Queries and
     vectors are dealt into blocks of bounded size, and every block of one meets every block of the other.
     """
     rows = staged(
-        vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
+        vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector")
         .withColumn("square", F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)).withColumn("is_query", is_query)
     )
     n, n_queries, reach = rows.agg(F.count("*"), F.count_if("is_query"), F.max("square")).first()
@@ -84,7 +84,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         "vec_id", "vector", distances.alias("to_pivots"), F.lit(asks).alias("is_query"), F.lit(reach).alias("reach"), F.explode(row_block).alias("row_block"), query_block.alias("query_block")
     ).withColumn("query_block", F.explode("query_block"))
     both = side(rows, False, as_row, own(row_blocks), every(query_blocks)).unionByName(
-        side(rows.where("is_query"), True, as_query, every(row_blocks), own(query_blocks))
+        side(rows.where("is_query").distinct(), True, as_query, every(row_blocks), own(query_blocks))
     )
     blocks = both.groupBy("row_block", "query_block", F.size("vector"))
     found = blocks.applyInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")

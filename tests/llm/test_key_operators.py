@@ -39,12 +39,13 @@ def test_nearest_equals_all_products(spark, monkeypatch):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-9, 9, (400, 6))
     vectors[100:140] = vectors[7]
-    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist(), 0), (None, [1] * 6, 0), (900, None, 0)]
+    again = [7, 7, 40]  # repeated rows count as candidates, but not as queries of their own
+    rows = [(i, vectors[i].tolist(), 0) for i in [*range(400), *again]] + [(None, [1] * 6, 0), (900, None, 0)]
     frame = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>, score int")
     got = [tuple(r) for r in pivot_search.nearest(frame, F.col("vec_id") % 20 == 0).collect()]
     want = []
     for q in range(0, 400, 20):
-        best = sorted((-int(v @ vectors[q]), i) for i, v in enumerate(vectors) if i != q)[:5]
+        best = sorted((-int(vectors[i] @ vectors[q]), i) for i in [*range(400), *again] if i != q)[:5]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(got) == want
     assert pivot_search.nearest(frame.limit(0), F.lit(True)).count() == 0

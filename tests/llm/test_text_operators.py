@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -115,6 +116,23 @@ def test_languages_of_unseen_texts(spark, data_dir):
     assert language_id.learn_profiles(docs.limit(0)) == {}
 
 
+def test_long_texts_have_the_vector_of_the_whole(monkeypatch):
+    text = "un été à la mer, 7 b c d " * 40
+    whole = language_id.text_vectors([text, "x", None, text[:13]])
+    for size in (2, 13, 100):
+        monkeypatch.setattr(language_id, "CHUNK_BYTES", size)
+        assert np.allclose(language_id.text_vectors([text, "x", None, text[:13]]), whole, atol=1e-5)
+
+
+def test_byte_bpe_takes_linear_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        bpe = byte_bpe.ByteBPE(f.read())
+    text = "".join(np.random.default_rng(6).choice(list("abcdefghij"), 500_000))
+    start = time.process_time()
+    assert bpe.decode(bpe.encode(text)) == text.encode()
+    assert time.process_time() - start < 20  # minutes, if each token took time in proportion to the text
+
+
 def test_byte_bpe_gives_the_ids_of_tiktoken(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
