@@ -14,15 +14,26 @@ KINDS = ("object", "array", "string", "integer", "number", "boolean", "null")
 
 _END = "end of the text"
 
+#: Set before a number that is kept as text, inside a JSON string. A Unicode noncharacter, so no text of a document has it.
+NUMBER_MARK = "\ufdd0"
+# A JSON number that isn't the key of an object, and whatever text and strings stand before it. Possessive repeats need no stack.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*+[:0-9.eE+-])"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse(text: Column) -> Column:
+def parse(text: Column, numbers_as_written: bool = False) -> Column:
     """Strict JSON text -> VARIANT; NULL when the text is not exactly one JSON value.
 
+    VARIANT rewrites numbers (``1.50`` to ``1.5``, ``1e5`` to ``100000.0``). With ``numbers_as_written`` they are kept
+    as marked strings, which ``kind``, ``scalar_text`` and ``json_text`` read as the numbers they are.
+
     Spark's parser stops behind the first value. So the text is parsed as the first element
     of a list of two: whatever follows the value then breaks the list or shifts its second element.
     """
+    if numbers_as_written:
+        text = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{NUMBER_MARK}$2"')
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     alone = lambda p: (F.try_variant_get(p, "$[1]", "string") == _END) & F.try_variant_get(p, "$[2]", "variant").isNull()
     return F.get(F.transform(F.array(pair), lambda p: F.when(alone(p), F.try_variant_get(p, "$[0]", "variant"))), F.lit(0))
@@ -51,8 +62,20 @@ def kind_from_type(t: Column) -> Column:
     )
 
 
+def kind_of(v: Column, t: Column) -> Column:
+    """JSON kind of a value from its type, numbers kept as text included."""
+    text = F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+    written = F.when(text.startswith(NUMBER_MARK), F.when(text.rlike("[.eE]"), "number").otherwise("integer"))
+    return F.coalesce(written, kind_from_type(t))
+
+
 def kind(v: Column) -> Column:
-    return kind_from_type(variant_type(v))
+    return kind_of(v, variant_type(v))
+
+
+def json_text(v: Column) -> Column:
+    """A value as JSON text, with numbers kept as text as they were written."""
+    return F.regexp_replace(F.to_json(v), f'"{NUMBER_MARK}([^"]*+)"', "$1")
 
 
 def json_type(v: Column) -> Column:
@@ -105,11 +128,12 @@ def scalar_text(v: Column, t: Column) -> Column:
     return (
         F.when(is_container | (t == "VOID") | t.isNull(), F.lit(None).cast("string"))
         .when(whole_decimal, F.concat(raw, F.lit(".0")))
+        .when(raw.startswith(NUMBER_MARK), F.substring(raw, 2, 1 << 30))
         .otherwise(raw)
     )
 
 
-def decode_json_string(v: Column, t: Column) -> Column:
+def decode_json_string(v: Column, t: Column, numbers_as_written: bool = False) -> Column:
     """A JSON string whose text is itself JSON is replaced by the parsed value, once."""
-    inner = parse(F.try_variant_get(v, "$", "string"))
+    inner = parse(F.try_variant_get(v, "$", "string"), numbers_as_written)
     return F.when((t == "STRING") & inner.isNotNull(), inner).otherwise(v)

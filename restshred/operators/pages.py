@@ -40,7 +40,7 @@ def _trimmed(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def classify_pages(pages: DataFrame, configs: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame, configs: DataFrame, numbers_as_written: bool = False) -> DataFrame:
     """Add ``outcome`` ('ok', 'no_data', 'bad_json', 'error') and the parsed body ``v``.
 
     A body is blank when null or, trimmed, empty, ``[]`` or ``{}``. Status 200 is
@@ -55,10 +55,10 @@ def classify_pages(pages: DataFrame, configs: DataFrame) -> DataFrame:
     p = join_small(pages, cfg, "endpoint_id", "left")
     body = F.col("body")
     blank = body.isNull() | _trimmed(body).isin("", "[]", "{}")
-    v = jsonv.parse(body)
+    v = jsonv.parse(body, numbers_as_written)
     status = F.col("status")
     accepted = (status == 200) | ((status == 202) & (F.col("_auth") == "basic_to_bearer"))
-    status_code = F.try_variant_get(F.col("v"), "$.status_code", "string")
+    status_code = F.replace(F.try_variant_get(F.col("v"), "$.status_code", "string"), F.lit(jsonv.NUMBER_MARK), F.lit(""))
     link_ok = (F.col("_pagination") != "next_link") | F.col("_pagination").isNull() | status_code.isNull() | (status_code == "200")
     outcome = (
         F.when(status.isin(*NO_DATA_STATUSES) & F.col("_blank"), NO_DATA)
@@ -74,7 +74,7 @@ def classify_pages(pages: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def split_records(ok_pages: DataFrame) -> DataFrame:
+def split_records(ok_pages: DataFrame, numbers_as_written: bool = False) -> DataFrame:
     """Records of usable pages: array bodies give one record per element, object bodies one.
 
     Expects the parsed body in ``v``. String elements holding JSON text are decoded
@@ -87,14 +87,14 @@ def split_records(ok_pages: DataFrame) -> DataFrame:
     )
     exploded = ok_pages.select(*[c for c in ok_pages.columns if c != "v"], F.posexplode(elements).alias("pos", "_el"))
     el_type = jsonv.variant_type(F.col("_el"))
-    decoded = exploded.withColumn("rec", jsonv.decode_json_string(F.col("_el"), el_type)).drop("_el")
+    decoded = exploded.withColumn("rec", jsonv.decode_json_string(F.col("_el"), el_type, numbers_as_written)).drop("_el")
     return with_record_shape(decoded, "rec")
 
 
 def with_record_shape(df: DataFrame, col: str = "rec") -> DataFrame:
     """Add ``record_type`` and ``n_keys`` (distinct top-level keys of an object)."""
     t = jsonv.variant_type(F.col(col))
-    kind = jsonv.kind_from_type(F.col("_t"))
+    kind = jsonv.kind_of(F.col(col), F.col("_t"))
     return df.withColumn("_t", t).select(
         "*",
         F.when(kind == "integer", F.lit("number")).otherwise(kind).alias("record_type"),

@@ -59,7 +59,7 @@ def _node_shape(df: DataFrame, value_col: str, keep_value: bool, array_json: boo
     is_arr = t.startswith("ARRAY")
     out = (
         df.withColumn("vtype", jsonv.variant_type(v))
-        .withColumn("kind", jsonv.kind_from_type(t))
+        .withColumn("kind", jsonv.kind_of(v, t))
         .withColumn("text", jsonv.scalar_text(v, t))
         .withColumn(
             "size",
@@ -75,7 +75,7 @@ def _node_shape(df: DataFrame, value_col: str, keep_value: bool, array_json: boo
     )
     out = out.withColumn("scalar_only", F.when(is_arr, scalar_only).otherwise(F.lit(False)))
     if array_json:
-        out = out.withColumn("array_json", F.when(is_arr & (F.col("array_steps") == 0), F.to_json(v)))
+        out = out.withColumn("array_json", F.when(is_arr & (F.col("array_steps") == 0), jsonv.json_text(v)))
     # Only non-empty containers are expanded further; scalars drop their value.
     keep = (is_obj | is_arr) & (F.col("size") > 0)
     if keep_value == "elements":

@@ -28,14 +28,24 @@ class Extraction:
 
     ``pages`` and ``runs`` replace ``api_pages`` and ``fetch_runs`` when given, e.g.
     with the pages landed so far by a stream and the runs it has seen complete.
+    ``numbers_as_written`` keeps the numbers of records as the text they came in.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, pages: DataFrame | None = None, runs: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, pages: DataFrame | None = None, runs: DataFrame | None = None, numbers_as_written: bool = False
+    ):
+        self.numbers_as_written = numbers_as_written
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self._pages_override = pages
         self._runs_override = runs
 
+    def over(self, pages: DataFrame) -> Extraction:
+        """The same endpoints, runs and loaded runs, read from other ``pages`` (those that were landed)."""
+        other = Extraction(self.spark, self.t.dir, pages, self.runs, self.numbers_as_written)
+        other._loaded = self._loaded
+        return other
+
     @cached_property
     def configs(self) -> DataFrame:
         return self.t.endpoint_configs
@@ -57,14 +67,14 @@ class Extraction:
 
     def classified(self, pages: DataFrame | None = None) -> DataFrame:
         """De-duplicated pages with ``outcome`` and parsed body ``v``."""
-        return P.classify_pages(self.pages() if pages is None else pages, self.configs)
+        return P.classify_pages(self.pages() if pages is None else pages, self.configs, self.numbers_as_written)
 
     def ok_pages(self, pages: DataFrame | None = None) -> DataFrame:
         return self.classified(pages).filter(F.col("outcome") == P.OK)
 
     def records(self, pages: DataFrame | None = None) -> DataFrame:
         """split_records of the usable pages (all runs unless ``pages`` narrows them)."""
-        return P.split_records(self.ok_pages(pages))
+        return P.split_records(self.ok_pages(pages), self.numbers_as_written)
 
     @cached_property
     def endpoint_names(self) -> DataFrame:
@@ -81,6 +91,14 @@ class Extraction:
             return self.raw_pages.filter(F.col("run_id").isin(run_ids))
         return join_small(self.raw_pages, run_ids.select("run_id").distinct(), "run_id", "left_semi")
 
+    def landing_rows(self, pages: DataFrame) -> DataFrame:
+        """``pages`` with the customer, schema and endpoint folder that they are landed under."""
+        folders = self.configs.select(
+            F.col("endpointID").alias("endpoint_id"), F.col("tagCustomerID").alias("customer"), "schema",
+            endpoint_table_name(F.col("customEndpointName"), F.col("endpoint")).alias("endpoint"),
+        )
+        return join_small(pages, folders, "endpoint_id", "left")
+
     def complete_run_record_counts(self) -> DataFrame:
         """Records yielded by each 'complete' run's usable pages (runs with none omitted)."""
         complete = self.runs.filter(F.col("status") == "complete").select("run_id")
@@ -93,7 +111,7 @@ class Extraction:
     def _run_yields(self, run_ids: list[int]) -> set[int]:
         """Which of ``run_ids`` yield at least one record from their usable pages."""
         pages = P.dedupe_pages(self.pages_of_runs(run_ids).select("request_id", "run_id", "endpoint_id", "status", "body"))
-        ok = self.ok_pages(pages)
+        ok = P.classify_pages(pages, self.configs).filter(F.col("outcome") == P.OK)
         t = jsonv.variant_type(F.col("v"))
         n = F.when(t.startswith("ARRAY"), F.size(jsonv.as_array(F.col("v")))).when(t.startswith("OBJECT"), 1).otherwise(0)
         return {r.run_id for r in ok.groupBy("run_id").agg(F.sum(n).alias("n")).filter(F.col("n") > 0).collect()}

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restshred.functions.names import endpoint_table_name, quote_identifier
+from restshred.functions.names import quote_identifier
 from restshred.operators import pages as P
 from restshred.operators import shred as K
 from restshred.operators.joins import join_small
@@ -21,6 +21,7 @@ from restshred.plans.context import Extraction
 from restshred.plans.paging_reports import collect_payloads, next_link_hops, offset_plans, static_limit_pages
 from restshred.session import materialize, output_root
 from restshred.sinks import files as FS
+from restshred.sinks import steps
 from restshred.sinks import warehouse as WH
 
 APPEND_BATCH_ROWS = 100_000
@@ -147,33 +148,40 @@ def append_batches(df: DataFrame, dest: Destinations, database: str, schema: str
     return sizes
 
 
-def _land_and_quarantine(x: Extraction, dest: Destinations, endpoint_ids: list[str]) -> None:
-    runs = x.pages_of_runs(x.loaded_run_ids).filter(F.col("endpoint_id").isin(endpoint_ids))
-    FS.land_pages(_landing_rows(x, P.dedupe_pages(runs)), dest.landing)
-    rejected = x.classified(P.dedupe_pages(runs)).filter(F.col("outcome") != P.OK).drop("v")
-    rejected.write.mode("append").parquet(dest.quarantine)
+def landed_pages(x: Extraction, dest: Destinations, runs: dict[int, str]) -> DataFrame:
+    """Raw pages of ``runs`` (each with the version of its pages), read from where they are landed.
 
-
-def _landing_rows(x: Extraction, pages: DataFrame) -> DataFrame:
-    cfg = x.configs.select(
-        F.col("endpointID").alias("endpoint_id"), F.col("tagCustomerID").alias("customer"), "schema",
-        endpoint_table_name(F.col("customEndpointName"), F.col("endpoint")).alias("endpoint"),
-    )
-    return join_small(pages, cfg, "endpoint_id", "left")
+    Runs that a stopped job has landed before aren't read from the source again. Of the others the pages are landed
+    and the rejected ones quarantined; both replace what was stored of the same run.
+    """
+    spark = x.spark
+    fresh = {run_id: version for run_id, version in runs.items() if run_id not in steps.waiting(spark, dest.root, runs)}
+    if fresh:
+        FS.land_pages(x.landing_rows(P.dedupe_pages(x.pages_of_runs(list(fresh)))), dest.landing)
+    landed = spark.read.parquet(dest.landing).withColumn("run_id", F.col("run_id").cast("long"))
+    if fresh:
+        rejected = x.classified(landed.filter(F.col("run_id").isin(list(fresh))).select(*x.raw_pages.columns)).filter(F.col("outcome") != P.OK).drop("v")
+        FS.land_pages(rejected, dest.quarantine, ("run_id",))
+        steps.finish(spark, dest.root, fresh, steps.LANDED)
+    return landed.filter(F.col("run_id").isin(list(runs))).select(*x.raw_pages.columns)
 
 
-def extract_endpoints(x: Extraction, dest: Destinations, families: dict[str, str], csv_endpoints: set[str] | None = None) -> list[tuple]:
+def extract_endpoints(
+    x: Extraction, dest: Destinations, families: dict[str, str], csv_endpoints: set[str] | None = None, versions: dict[str, str] | None = None
+) -> list[tuple]:
     """Land, quarantine, shred and load the loaded runs of several endpoints at once.
 
     ``families`` maps endpoint id to its pagination; each endpoint's records come from
-    the pages its family's paging reaches, and all of them are shredded by one walk.
+    the landed pages its family's paging reaches, and all of them are shredded by one walk.
+    ``versions`` tells for an endpoint which pages of its run are there, if more can follow.
     """
     if not families:
         return []
     ids = sorted(families)
-    _land_and_quarantine(x, dest, ids)
+    runs = {run_id: (versions or {}).get(ep, "") for ep, run_id, _ in x._loaded if ep in families}
+    landed = x.over(landed_pages(x, dest, runs))
     parts = [
-        loaded_object_records(x, sorted(e for e in ids if families[e] == fam), fam)
+        loaded_object_records(landed, sorted(e for e in ids if families[e] == fam), fam)
         for fam in sorted(set(families.values()))
     ]
     recs = parts[0]
@@ -181,7 +189,9 @@ def extract_endpoints(x: Extraction, dest: Destinations, families: dict[str, str
         recs = recs.unionByName(p)
     fixed = {e for e in ids if families[e] == "static_limit"}
     ts = shred_tables(recs, x.endpoint_names, dest.work(), booleans_as_text=fixed)
-    return load_tables(x, dest, ts, csv_only=csv_endpoints or set(), batched_root=fixed)
+    results = load_tables(x, dest, ts, csv_only=csv_endpoints or set(), batched_root=fixed)
+    steps.finish(x.spark, dest.root, runs, steps.LOADED)
+    return results
 
 
 def extract_family(x: Extraction, dest: Destinations, pagination: str, endpoint_ids: list[str], csv_only: bool = False) -> list[tuple]:
@@ -257,7 +267,8 @@ def catalog_sync_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every active endpoint extracted by its own family, one manifest published after all loads.
 
     All endpoints are shredded together; if that fails, each endpoint is retried on
-    its own so one broken endpoint does not stop the others.
+    its own from its landed pages, so one broken endpoint does not stop the others. The
+    audit log gets a row with the error of each endpoint that fails alone.
     """
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark)
@@ -272,8 +283,10 @@ def catalog_sync_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         for ep in sorted(families):
             try:
                 results += extract_endpoints(x, dest, {ep: families[ep]}, csv_eps & {ep})
-            except Exception:
-                continue
+            except Exception as error:
+                run_id = next(r.run_id for r in x.loaded_runs.collect() if r.endpoint_id == ep)
+                row = (ep, run_id, "failed", None, None, f"{type(error).__name__}: {str(error)[:500]}")
+                WH.append_audit(spark, dest.warehouse, _audit_rows(spark, [row]))
     rows = [(ep, families[ep], run, name, n) for ep, run, name, n in results]
     schema = "endpoint_id string, pagination string, run_id bigint, table_name string, row_count bigint"
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{dest.root}/catalog_manifest")
@@ -418,7 +431,7 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every distinct page raw under customer/schema/endpoint/run; report each run folder."""
     x = Extraction(spark, tables_dir)
     dest = Destinations(spark)
-    FS.land_pages(_landing_rows(x, x.pages()), dest.landing)
+    FS.land_pages(x.landing_rows(x.pages()), dest.landing)
     landed = spark.read.parquet(dest.landing).withColumn("run_id", F.col("run_id").cast("long"))
     return landed.groupBy("customer", "schema", "endpoint", "run_id").agg(
         F.count(F.lit(1)).alias("pages"),

@@ -9,13 +9,20 @@ from restshred.functions import jsonv
 from restshred.operators import pages as P
 from restshred.operators.joins import join_small
 from restshred.plans.context import Extraction
-from restshred.session import output_root
+from restshred.session import output_root, stored
+from restshred.sinks.files import land_pages
 
 
 def gate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every distinct response under its endpoint's acceptance rules."""
+    """Outcome of every distinct response under its endpoint's acceptance rules.
+
+    Responses that aren't ``ok`` are written whole, with their outcome, to the quarantine folder ``responses``.
+    """
     x = Extraction(spark, tables_dir)
-    return x.classified().select("request_id", "run_id", "endpoint_id", "page_no", "status", "outcome")
+    outcomes = stored(x.classified().select("request_id", "run_id", "endpoint_id", "page_no", "status", "outcome"))
+    rejected = outcomes.filter(F.col("outcome") != P.OK).select("request_id", "outcome")
+    P.dedupe_pages(join_small(x.raw_pages, rejected, "request_id")).write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine/responses")
+    return outcomes
 
 
 def split_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +174,10 @@ def approx_body_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages of the latest run (any status) of every active endpoint, tagged with its catalogue entry."""
+    """Pages of the latest run (any status) of every active endpoint, tagged with its catalogue entry.
+
+    The runs' raw pages are landed first; what is returned is read from there.
+    """
     x = Extraction(spark, tables_dir)
     active = x.configs.filter(F.col("active")).select(
         F.col("endpointID").alias("endpoint_id"), F.col("tagCustomerID").alias("customer"),
@@ -177,7 +187,9 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = x.runs.join(active.select("endpoint_id"), "endpoint_id", "left_semi").groupBy("endpoint_id").agg(
         F.max_by("run_id", order).alias("run_id")
     )
-    pages = x.pages(["request_id", "run_id", "endpoint_id", "page_no", "status"])
+    landing = f"{output_root(spark)}/landing"
+    land_pages(x.landing_rows(P.dedupe_pages(join_small(x.raw_pages, latest, ["endpoint_id", "run_id"], "left_semi"))), landing)
+    pages = spark.read.parquet(landing).select("request_id", F.col("run_id").cast("long"), "endpoint_id", "page_no", "status")
     picked = join_small(pages, latest, ["endpoint_id", "run_id"], "inner")
     return join_small(picked, active, "endpoint_id", "inner").select(
         "endpoint_id", "customer", "api", "pagination", "run_id", "request_id", "page_no", "status"

@@ -25,7 +25,7 @@ def _object_records(x: Extraction) -> DataFrame:
 
 def infer_endpoint_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every path of every endpoint's records with the JSON kinds seen there."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     nodes = walk(_object_records(x), REC)
     return nodes.groupBy("endpoint_id", F.col("spath").alias("path")).agg(
         F.array_sort(F.collect_set("kind")).alias("types"),
@@ -71,7 +71,7 @@ def _top_level(records: DataFrame, col: str, keys: list[str]) -> DataFrame:
 
 def type_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields whose non-null values come in more than one JSON kind."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     biz = P.business_records(_object_records(x))
     nodes = _top_level(biz, "biz", [*REC, "elem_pos"]).filter(F.col("kind") != "null")
     return (
@@ -159,7 +159,7 @@ def _record_ids(x: Extraction, complete_only: bool = True) -> DataFrame:
 
 def approx_distinct_record_ids(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct record ids delivered by each endpoint's completed runs."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     ids = _record_ids(x).filter(F.col("record_id").isNotNull())
     return ids.groupBy("endpoint_id").agg(F.approx_count_distinct("record_id", rsd).alias("approx_ids"))
 
@@ -172,7 +172,7 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     task. Records without a scalar id are written to a quarantine folder; the
     current table is rewritten by id, so re-applying runs changes nothing.
     """
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     ids = _record_ids(x)
     order = F.struct("started_at", "run_id", "page_no", "pos", F.coalesce("elem_pos", F.lit(-1)))
     winner = F.struct("run_id", "request_id", "pos", "elem_pos")
@@ -181,7 +181,7 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     ).select("endpoint_id", "record_id", "w.run_id", "w.request_id", F.col("w.pos").cast("long").alias("pos"), "w.elem_pos")
     root = out_dir or output_root(spark)
     ids.filter(F.col("record_id").isNull()).select(
-        "endpoint_id", "run_id", "request_id", "pos", "elem_pos", F.to_json("biz").alias("record")
+        "endpoint_id", "run_id", "request_id", "pos", "elem_pos", jsonv.json_text(F.col("biz")).alias("record")
     ).write.mode("overwrite").parquet(f"{root}/quarantine/records_without_id")
     current.write.mode("overwrite").partitionBy("endpoint_id").parquet(f"{root}/current_records")
     return spark.read.parquet(f"{root}/current_records").select(

@@ -95,17 +95,17 @@ def _scalar_rows(x: Extraction, shape: str) -> DataFrame:
 
 def unnest_scalar_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements of top-level arrays of scalars, nulls and repeats kept."""
-    return _scalar_rows(Extraction(spark, tables_dir), "ki")
+    return _scalar_rows(Extraction(spark, tables_dir, numbers_as_written=True), "ki")
 
 
 def unnest_object_scalar_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements of scalar arrays ``y.z[]`` held in top-level objects."""
-    return _scalar_rows(Extraction(spark, tables_dir), "kki")
+    return _scalar_rows(Extraction(spark, tables_dir, numbers_as_written=True), "kki")
 
 
 def flatten_root(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root-table cells: ``a``, ``a_b``, ``b_c`` naming, full paths where names clash."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     nodes = _loaded_nodes(x, 3).filter(F.col("array_steps") == 0)
     cells = flatten_cells(nodes, ["endpoint_id"], 3, root_short_name)
     return cells.select("endpoint_id", "request_id", F.col("pos").cast("long").alias("pos"), "column_name", F.col("text").alias("value"))
@@ -113,7 +113,7 @@ def flatten_root(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_child(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of object elements of top-level arrays: own scalars and one object level."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     nodes = _loaded_nodes(x, 4).filter(F.regexp_replace("shape", "k+$", "") == "ki").filter(F.size("rel_keys") >= 1)
     nodes = nodes.withColumn("array_key", F.regexp_extract("anchor", r"^(.*)\[[0-9]+\]$", 1))
     cells = flatten_cells(nodes, ["endpoint_id", "array_key"], 2, full_name)
@@ -126,7 +126,7 @@ def flatten_child(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scalar reached through objects, full path names; arrays as JSON text cells."""
-    x = Extraction(spark, tables_dir)
+    x = Extraction(spark, tables_dir, numbers_as_written=True)
     nodes = walk(x.loaded_records(), REC, array_json=True).filter(F.col("array_steps") == 0)
     name = F.array_join("rel_keys", "_")
     leaves = nodes.filter(F.col("kind").isin("string", "integer", "number", "boolean", "array")).select(

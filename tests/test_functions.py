@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from restshred.functions import jsonv
 from restshred.functions.timestamps import is_zoned_timestamp, to_utc_instant, to_utc_instant_sql
 from restshred.operators import bundle as B
 from restshred.operators import requests as Q
@@ -105,3 +107,17 @@ def test_storage_paths_and_stale_bundles(spark):
                      "c2/a1/endpoints/Old Export (copy).CSV": "Old Export (copy).CSV", "c2/a1/total/a1.hyper": None}
     stale = {(r.customer, r.api): r.rebuild for r in B.stale_bundles(B.parse_storage_paths(df), as_of).collect()}
     assert stale == {("c1", "a1"): True, ("c1", "a2"): False, ("c2", "a1"): True}
+
+
+def test_numbers_as_written(spark):
+    """Numbers keep their text, strings stay as they are, and the same texts count as JSON either way."""
+    values = ["1.50", "1e5", "12345678901234567890", "-0.0", "7", "1E-7"]
+    good = [f'{{"a": {v}, "b": "x {v} \\" {v}", "{v}": [ {v} , [{v}]]}}' for v in values] + [" 3.10 ", '"12"', "[]", "null", '"' + "\\n" * 100_000 + '"']
+    bad = ["01", "{1:2}", "{1 : 2}", "[1.]", "[-]", "[1,2", "[1 2]", "[+1]", "[.5]", "[1e]", "[1.5.2]", "tru1", "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", jsonv.parse(F.col("t")).alias("p"), jsonv.parse(F.col("t"), True).alias("w"))
+    a = F.try_variant_get("w", "$.a", "variant")
+    rows = df.select("t", F.col("p").isNotNull().alias("p"), F.col("w").isNotNull().alias("w"), jsonv.json_text(F.col("w")).alias("json"), jsonv.kind(a).alias("kind"), jsonv.scalar_text(a, jsonv.variant_type(a)).alias("a")).collect()
+    assert [r.t for r in rows if r.p] == [r.t for r in rows if r.w] == good
+    for value, r in zip(values, rows):
+        assert r.a == value and r.kind == ("number" if set(value) & set(".eE") else "integer")
+        assert json.loads(r.json, parse_int=str, parse_float=str) == json.loads(r.t, parse_int=str, parse_float=str)

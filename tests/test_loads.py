@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import json
 
+import pytest
 from pyspark.sql import functions as F
 from recorded import config, page, run, write_tables
 from test_shred import GOLDEN
@@ -93,3 +94,45 @@ def test_lookup_job_sends_its_keys_in_batches(spark, data_dir, tmp_path, monkeyp
     sent = spark.read.parquet(f"{tmp_path}/out/lookup_requests").orderBy("batch_no").collect()
     assert [r.n_keys for r in sent] == [1000, 1000, 500]
     assert [v for r in sent for request in json.loads(r.body)["requests"] for v in request.values()] == list(range(2500))
+
+
+def test_stopped_job_goes_on_from_landed_pages(spark, tmp_path, monkeypatch):
+    pages = [page("p", 1, "ep-1", 0, [{"id": 1}, {"id": 2}]), page("bad", 1, "ep-1", 1, "{", status=200)]
+    folder = write_tables(spark, tmp_path / "in", [config("ep-1", endpoint="co")], [run(1, "ep-1")], pages)
+    out = str(tmp_path / "out")
+    landings = []
+    land = LJ.FS.land_pages
+    monkeypatch.setattr(LJ.FS, "land_pages", lambda rows, root, *keys: (landings.append(root), land(rows, root, *keys)))
+
+    def stop(*args, **kw):
+        raise RuntimeError("stopped before the tables were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(LJ, "load_tables", stop)
+        with pytest.raises(RuntimeError):
+            LJ.run_family(spark, folder, "unpaged", root=out)
+    assert landings == [f"{out}/landing", f"{out}/quarantine/pages"]
+    assert [tuple(r) for r in LJ.run_family(spark, folder, "unpaged", root=out).collect()] == [("ep-1", 1, "CO", 2)]
+    assert len(landings) == 2  # the source was not read again
+    LJ.run_family(spark, folder, "unpaged", root=out)  # a new load, not the rest of a stopped one
+    assert len(landings) == 4 and [r.request_id for r in spark.read.parquet(f"{out}/quarantine/pages").collect()] == ["bad"]
+
+
+def test_catalogue_reports_endpoints_that_fail(spark, tmp_path, monkeypatch):
+    configs = [config("ep-1", endpoint="co"), config("ep-2", endpoint="bad")]
+    folder = write_tables(spark, tmp_path / "in", configs, [run(1, "ep-1"), run(2, "ep-2")], [page("p", 1, "ep-1", 0, [{"id": 1}]), page("q", 2, "ep-2", 0, [{"id": 1}])])
+    load = LJ.load_tables
+
+    def broken(x, dest, ts, **kw):
+        if ("ep-2", "BAD") in ts.tables:
+            raise OSError("target is full")
+        return load(x, dest, ts, **kw)
+
+    monkeypatch.setattr(LJ, "load_tables", broken)
+    spark.conf.set("spark.restshred.outputDir", str(tmp_path / "out"))
+    try:
+        assert [(r.endpoint_id, r.table_name, r.row_count) for r in LJ.catalog_sync_run(spark, folder).collect()] == [("ep-1", "CO", 1)]
+    finally:
+        spark.conf.unset("spark.restshred.outputDir")
+    failed = WH.read_audit(spark, str(tmp_path / "out/warehouse")).where("event = 'failed'").collect()
+    assert [(r.endpoint_id, r.run_id, r.log) for r in failed] == [("ep-2", 2, "OSError: target is full")]

@@ -122,3 +122,24 @@ def test_a_list_page_ends_a_link_chain_and_stays_in_it(spark, tmp_path):
     tables = write_tables(spark, tmp_path, [config("ep-1", "next_link", nextLink="next")], [run(1, "ep-1")], pages)
     rows = paging_reports.rest_next_link_scan(spark, tables).collect()
     assert sorted((r.hop, r.request_id, r.data_size) for r in rows) == [(0, "p0", 2), (1, "p1", None)]
+
+
+def test_rejected_responses_are_quarantined_with_their_outcome(spark, tmp_path):
+    spark.conf.set("spark.restshred.outputDir", str(tmp_path / "out"))
+    try:
+        outcomes = {r.request_id: r.outcome for r in PR.gate_responses(spark, _folder(spark, tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.restshred.outputDir")
+    kept = spark.read.parquet(str(tmp_path / "out/quarantine/responses")).collect()
+    assert {r.request_id: r.outcome for r in kept} == {i: o for i, o in outcomes.items() if o != "ok"} and len(kept) < len(outcomes)
+    assert next(r.body for r in kept if r.request_id == "r4") == '{"truncated": [1, 2'
+
+
+def test_catalogue_runs_are_landed(spark, tmp_path):
+    spark.conf.set("spark.restshred.outputDir", str(tmp_path / "out"))
+    try:
+        found = {r.request_id for r in PR.ingest_catalog(spark, _folder(spark, tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.restshred.outputDir")
+    landed = spark.read.parquet(str(tmp_path / "out/landing")).collect()
+    assert found == {r.request_id for r in landed} and len(landed) == len(found) and any(r.body for r in landed)

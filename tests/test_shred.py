@@ -121,3 +121,29 @@ def test_keys_that_hold_dots_never_share_an_element_key(spark, tmp_path):
     assert [r.elem_path for r in rows] == ["a.b[0]"] * 2 and len({r.gid for r in rows}) == 2
     with pytest.raises(ValueError, match="collide"):
         R.shred_full(spark, tables)
+
+
+def test_cells_hold_numbers_as_written(spark, tmp_path):
+    """Numbers that a parser would round or rewrite, beside strings of the same digits."""
+    body = '[{"id": 12345678901234567890, "p": 1.50, "s": "1.50", "o": {"e": 1e5, "z": [0.10, "0.10", null]}, "t": [2.0, 3], "l": [{"x": -0.0}]}]'
+    folder = write_tables(spark, tmp_path, [config("ep-1", endpoint="co")], [run(1, "ep-1")], [page("p", 1, "ep-1", 0, body)])
+    assert {r.column_name: r.value for r in R.flatten_root(spark, folder).collect()} == {"id": "12345678901234567890", "p": "1.50", "s": "1.50", "o_e": "1e5"}
+    assert [(r.column_name, r.value) for r in R.flatten_child(spark, folder).collect()] == [("x", "-0.0")]
+    deep = {r.column_name: r.value for r in R.flatten_deep(spark, folder).collect()}
+    assert deep == {"id": "12345678901234567890", "p": "1.50", "s": "1.50", "o_e": "1e5", "o_z": '[0.10,"0.10",null]', "t": "[2.0,3]", "l": '[{"x":-0.0}]'}
+    assert [r.value for r in R.unnest_scalar_array(spark, folder).orderBy("elem_pos").collect()] == ["2.0", "3"]
+    assert [r.value for r in R.unnest_object_scalar_array(spark, folder).orderBy("elem_pos").collect()] == ["0.10", "0.10", None]
+    types = {r.path: r.types for r in S.infer_endpoint_schema(spark, folder).collect()}
+    assert types["id"] == ["integer"] and types["o.e"] == ["number"] and types["s"] == ["string"] and types["t[]"] == ["integer", "number"]
+    assert types["o.z[]"] == ["null", "number", "string"]
+
+
+def test_newest_version_of_records_with_long_ids(spark, tmp_path):
+    """A number of twenty digits and a string of the same digits are one id."""
+    folder = write_tables(
+        spark, tmp_path / "in", [config("ep-1")], [run(1, "ep-1"), run(2, "ep-1", day=1)],
+        [page("a", 1, "ep-1", 0, '[{"id": 12345678901234567890}, {"id": "x"}, {"id": null}]'), page("b", 2, "ep-1", 0, '[{"id": "12345678901234567890"}]')],
+    )
+    rows = S.merge_latest_records(spark, folder, str(tmp_path / "out")).collect()
+    assert {(r.record_id, r.request_id, r.pos) for r in rows} == {("12345678901234567890", "b", 0), ("x", "a", 1)}
+    assert [r.record for r in spark.read.parquet(str(tmp_path / "out/quarantine/records_without_id")).collect()] == ['{"id":null}']
