@@ -69,7 +69,8 @@ class _Col:
         self.__dict__.update(kw)
 
 
-def _dedupe_names(names: list[str], reserved: set[str]) -> list[str]:
+def distinct_names(names: list[str], reserved: set[str]) -> list[str]:
+    """``names`` with numeric suffixes where they would differ from each other or ``reserved`` in case only."""
     out, seen = [], {n.upper() for n in reserved}
     for n in names:
         cand, i = n, 1
@@ -208,7 +209,7 @@ def _typed_sql(v: str, text: str | None, t: str, ts: bool, booleans_as_text: boo
 def _value_columns(rows: list, value_col: str, reserved: set[str], booleans_as_text: bool) -> list[str]:
     """SQL select expressions for the flattened columns of one table."""
     rows = sorted(rows, key=lambda r: r.p)
-    names = _dedupe_names([jsonv_name(r.rel_keys) for r in rows], reserved)
+    names = distinct_names([jsonv_name(r.rel_keys) for r in rows], reserved)
     out = []
     for r, name in zip(rows, names):
         v = f"try_variant_get({_sql_ident(value_col)}, {_sql_str(jsonv.key_path(*r.rel_keys))}, 'variant')"
