@@ -143,7 +143,8 @@ def approx_field_cardinality(spark: SparkSession, tables_dir: str, rsd: float =
     )
 
 
-def _record_ids(x: Extraction, complete_only: bool = True) -> DataFrame:
+def identified_records(x: Extraction, complete_only: bool = True) -> DataFrame:
+    """Business records in ``biz`` with their natural ``record_id``, null where a record has none."""
     recs = _object_records(x)
     if complete_only:
         complete = x.runs.filter(F.col("status") == "complete").select("run_id", "started_at")
@@ -157,10 +158,10 @@ def _record_ids(x: Extraction, complete_only: bool = True) -> DataFrame:
     return biz.withColumn("record_id", text)
 
 
-def approx_distinct_record_ids(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinctidentified_records(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct record ids delivered by each endpoint's completed runs."""
     x = Extraction(spark, tables_dir, numbers_as_written=True)
-    ids = _record_ids(x).filter(F.col("record_id").isNotNull())
+    ids = identified_records(x).filter(F.col("record_id").isNotNull())
     return ids.groupBy("endpoint_id").agg(F.approx_count_distinct("record_id", rsd).alias("approx_ids"))
 
 
@@ -173,7 +174,7 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     current table is rewritten by id, so re-applying runs changes nothing.
     """
     x = Extraction(spark, tables_dir, numbers_as_written=True)
-    ids = _record_ids(x)
+    ids = identified_records(x)
     order = F.struct("started_at", "run_id", "page_no", "pos", F.coalesce("elem_pos", F.lit(-1)))
     winner = F.struct("run_id", "request_id", "pos", "elem_pos")
     current = ids.filter(F.col("record_id").isNotNull()).groupBy("endpoint_id", "record_id").agg(
