@@ -1,4 +1,4 @@
-"""Reports for the upkeep of extractions: lookup keys without an answer, and staging folders left behind."""
+"""Reports for the upkeep of extractions: lookup keys without an answer, staging folders left behind, what is in quarantine."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from restshred.operators import pages as P
 from restshred.operators.requests import normalize_configs
 from restshred.operators.joins import join_small
 from restshred.plans.context import Extraction
+from restshred.session import output_root
+from restshred.sources import landed as LF
 from restshred.sources.tables import read_table
 
 RUN_LABEL = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -63,3 +65,21 @@ def staging_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     newest = runs.groupBy(*owner).agg(F.max("_started").alias("_newest"))
     return runs.join(newest, owner).select(*owner, "run_label", "objects", "total_bytes", (F.col("_started") < F.col("_newest")).alias("superseded"))
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected pages by run and outcome, and landed files that are no JSON by folder, with their number and bytes.
+
+    Both are written to quarantine first, each once however often it was delivered, and replace what an earlier call wrote.
+    """
+    root = f"{out_dir or output_root(spark)}/quarantine/everything"
+    x = Extraction(spark, tables_dir)
+    x.classified().filter(F.col("outcome") != P.OK).drop("v").write.mode("overwrite").parquet(f"{root}/pages")
+    files = LF.decode_files(LF.json_files(read_table(spark, tables_dir, "landed_files"))).filter(~F.col("parsed"))
+    files.drop("v", "parsed").dropDuplicates(["path", "modified_at", "content"]).write.mode("overwrite").parquet(f"{root}/files")
+    folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*\z", 1)
+    pages = spark.read.parquet(f"{root}/pages").select(F.lit("page").alias("source"), F.col("run_id").cast("string").alias("run"), "outcome", F.col("body").alias("_text"))
+    unparsable = spark.read.parquet(f"{root}/files").select(F.lit("file").alias("source"), folder.alias("run"), F.lit("unparsable").alias("outcome"), F.col("content").alias("_text"))
+    return pages.unionByName(unparsable).groupBy("source", "run", "outcome").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.coalesce(F.octet_length("_text"), F.lit(0))).cast("bigint").alias("total_bytes")
+    )

@@ -9,6 +9,7 @@ from recorded import config, page, run, write_tables
 
 from restshred.plans import business_reports as B
 from restshred.plans import upkeep_reports as U
+from restshred.plans.history import record_history
 
 
 def test_order_balance_counts_every_element_of_the_newest_version_once(spark, tmp_path):
@@ -62,3 +63,31 @@ def test_older_staging_folders_are_superseded(spark, tmp_path):
     spark.createDataFrame([(k, 5) for k in keys], "key string, size_bytes bigint").write.parquet(f"{tmp_path}/storage_objects.parquet")
     rows = {tuple(r)[3:] for r in U.staging_cleanup_plan(spark, str(tmp_path)).collect()}
     assert rows == {("31-01-2026 10:00:00", 2, 10, True), ("01-02-2026 10:00:00", 1, 5, False)}
+
+
+def test_history_ends_with_a_change_or_a_deletion(spark, tmp_path):
+    bodies = [
+        '[{"id": 1, "a": 1.0, "b": 2}, {"id": 2}]', '[{"b": 2, "a": 1.0, "id": 1}]', "[]",
+        '[{"id": 1, "a": 1, "b": 2}, {"id": 2}, {"id": 3, "v": 1}, {"id": 3, "v": 2}, {"x": 1}]',
+    ]
+    runs = [run(i, "e", day=i) for i in range(4)]
+    pages = [page(f"p{i}", i, "e", 0, body) for i, body in enumerate(bodies)]
+    folder = write_tables(spark, tmp_path / "in", [config("e")], runs, pages + pages[:1])
+    rows = {(r.record_id, r.from_run_id, r.valid_from.day, r.valid_to and r.valid_to.day) for r in record_history(spark, folder, str(tmp_path)).collect()}
+    # Run 2 holds no record and so deletes none; run 3 writes 1 for 1.0.
+    assert rows == {("1", 0, 1, 4), ("1", 3, 4, None), ("2", 0, 1, 2), ("2", 3, 4, None), ("3", 3, 4, None)}
+    texts = {r.record for r in spark.read.parquet(f"{tmp_path}/record_history").filter("record_id = 3").collect()}
+    assert texts == {'{"id":3,"v":2}'}
+
+
+def test_quarantine_counts_each_item_once(spark, tmp_path):
+    # The bodies and the second file are broken on purpose.
+    pages = [page("a", 1, "e", 0, "[1"), page("b", 1, "e", 1, "é", 500), page("c", 1, "e", 2, None, 204), page("d", 1, "e", 3, [{}])]
+    files = [("f/x.json", 1, ""), ("f/x.json", 1, ""), ("y.json", 1, "{é"), ("f/z.csv", 1, "{")]
+    landed = {"landed_files": ([(p, run(1, "e")["started_at"], n, t) for p, n, t in files], "path string, modified_at timestamp, size_bytes bigint, content string")}
+    folder = write_tables(spark, tmp_path / "in", [config("e")], [run(1, "e")], pages + pages[:1], landed)
+    for _ in range(2):
+        rows = {tuple(r) for r in U.quarantine_report(spark, folder, str(tmp_path)).collect()}
+        assert rows == {
+            ("page", "1", "bad_json", 1, 2), ("page", "1", "error", 1, 2), ("page", "1", "no_data", 1, 0), ("file", "f", "unparsable", 1, 0), ("file", "", "unparsable", 1, 3),
+        }
