@@ -12,7 +12,7 @@ from restshred.operators import pages as P
 from restshred.operators.flatten import flatten_cells, root_short_name
 from restshred.operators.joins import join_small
 from restshred.operators.paging import prefix_sums
-from restshred.operators.walk import walk
+from restshred.operators.walk import summarize, walk
 from restshred.plans.context import Extraction
 from restshred.session import output_root
 
@@ -20,7 +20,7 @@ REC = ["endpoint_id", "request_id", "pos"]
 
 
 def _object_records(x: Extraction) -> DataFrame:
-    return x.records().filter(F.col("record_type") == "object")
+    return x.records().filter(jsonv.is_object(F.col("rec")))
 
 
 def infer_endpoint_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,21 +47,14 @@ def discover_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deeply each endpoint's records nest."""
     x = Extraction(spark, tables_dir)
-    recs = _object_records(x)
-    nodes = walk(recs, REC)
     arrays_on_path = F.col("array_steps") + F.when(F.col("kind") == "array", 1).otherwise(0)
-    per_record = nodes.groupBy(*REC).agg(F.max("depth").alias("d"), F.max(arrays_on_path).alias("a"))
-    per_endpoint = per_record.groupBy("endpoint_id").agg(
-        F.max("d").alias("max_depth"),
+    found = summarize(_object_records(x), REC, REC, [F.max("depth").alias("d"), F.max(arrays_on_path).alias("a")])
+    per_record = found.groupBy(*REC).agg(F.max("d").alias("d"), F.max("a").alias("a"))
+    return per_record.groupBy("endpoint_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("d").cast("int").alias("max_depth"),
         F.count(F.when(F.col("d") > 4, 1)).alias("deep_records"),
-        F.max("a").alias("array_levels"),
-    )
-    counts = recs.groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("records"))
-    return counts.join(per_endpoint, "endpoint_id", "left").select(
-        "endpoint_id", "records",
-        F.coalesce("max_depth", F.lit(0)).cast("int").alias("max_depth"),
-        F.coalesce("deep_records", F.lit(0)).cast("long").alias("deep_records"),
-        F.coalesce("array_levels", F.lit(0)).cast("int").alias("array_levels"),
+        F.max("a").cast("int").alias("array_levels"),
     )
 
 
