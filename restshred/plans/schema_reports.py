@@ -26,10 +26,9 @@ def _object_records(x: Extraction) -> DataFrame:
 def infer_endpoint_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every path of every endpoint's records with the JSON kinds seen there."""
     x = Extraction(spark, tables_dir, numbers_as_written=True)
-    nodes = walk(_object_records(x), REC)
-    return nodes.groupBy("endpoint_id", F.col("spath").alias("path")).agg(
-        F.array_sort(F.collect_set("kind")).alias("types"),
-        F.count(F.lit(1)).alias("present"),
+    kinds = summarize(_object_records(x), ["endpoint_id"], ["endpoint_id", F.col("spath").alias("path"), "kind"], [F.count(F.lit(1)).alias("n")])
+    return kinds.filter(F.col("kind").isNotNull()).groupBy("endpoint_id", "path").agg(
+        F.array_sort(F.collect_set("kind")).alias("types"), F.sum("n").alias("present")
     )
 
 
