@@ -127,12 +127,11 @@ def approx_field_cardinality(spark: SparkSession, tables_dir: str, rsd: float =
     """Approximate distinct values per endpoint and top-level scalar field (HyperLogLog++)."""
     x = Extraction(spark, tables_dir)
     biz = P.business_records(_object_records(x))
-    nodes = _top_level(biz, "biz", [*REC, "elem_pos"]).filter(F.col("kind").isin("string", "integer", "number", "boolean"))
+    # Objects, lists and nulls have no text.
     json_value = F.when(F.col("kind") == "string", F.to_json(F.array("text"))).otherwise(F.col("text"))
-    return nodes.groupBy("endpoint_id", F.col("key").alias("field")).agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.approx_count_distinct(json_value, rsd).alias("approx_distinct"),
-    )
+    counts = [F.count("text").alias("non_null"), F.approx_count_distinct(json_value, rsd).alias("approx_distinct")]
+    fields = summarize(biz, ["endpoint_id"], ["endpoint_id", "depth", F.col("spath").alias("field")], counts, col="biz", max_depth=1)
+    return fields.filter((F.col("depth") == 1) & (F.col("non_null") > 0)).drop("depth")
 
 
 def identified_records(x: Extraction, complete_only: bool = True) -> DataFrame:

@@ -47,3 +47,7 @@ def test_endpoint_schema(spark, folder, no_walk):
     found = {r.path: (r.types, r.present) for r in R.infer_endpoint_schema(spark, folder).collect()}
     assert found["id"] == (["integer", "string"], 3) and found["x.y[].z.w"] == (["integer"], 1) and found["old"] == (["null"], 1)
     assert len(found) == 8
+
+
+def test_field_cardinality(spark, folder, no_walk):
+    assert {tuple(r) for r in R.approx_field_cardinality(spark, folder).collect()} == {("ep-1", "id", 3, 3), ("ep-1", "new", 1, 1)}
