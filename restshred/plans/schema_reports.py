@@ -106,14 +106,11 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extraction(spark, tables_dir)
     complete = x.runs.filter(F.col("status") == "complete").select("run_id", "started_at")
     recs = join_small(_object_records(x), complete.select("run_id"), "run_id", "left_semi")
-    keys = _top_level(recs.select(*REC, "run_id", "rec"), "rec", [*REC, "run_id"])
-    fields = keys.select("endpoint_id", "run_id", "key").distinct()
-    runs_with = recs.select("endpoint_id", "run_id").distinct()
-    per_run = runs_with.join(
-        fields.groupBy("endpoint_id", "run_id").agg(F.collect_set("key").alias("fields")), ["endpoint_id", "run_id"], "left"
-    ).join(complete, "run_id")
+    run = ["endpoint_id", "run_id"]
+    keys = summarize(recs, run, [*run, F.when(F.col("depth") == 1, F.col("spath")).alias("key")], [], max_depth=1)
+    per_run = keys.groupBy(*run).agg(F.collect_set("key").alias("fields")).join(complete, "run_id")
     w = Window.partitionBy("endpoint_id").orderBy("started_at", "run_id")
-    cur = F.coalesce(F.col("fields"), F.array().cast("array<string>"))
+    cur = F.col("fields")
     prev = F.lag(cur).over(w)
     seq = per_run.select("endpoint_id", "run_id", F.lag("run_id").over(w).alias("prev_run_id"), cur.alias("cur"), prev.alias("prev"))
     return seq.filter(F.col("prev_run_id").isNotNull()).select(

@@ -51,3 +51,7 @@ def test_endpoint_schema(spark, folder, no_walk):
 
 def test_field_cardinality(spark, folder, no_walk):
     assert {tuple(r) for r in R.approx_field_cardinality(spark, folder).collect()} == {("ep-1", "id", 3, 3), ("ep-1", "new", 1, 1)}
+
+
+def test_schema_drift(spark, folder, no_walk):
+    assert [tuple(r) for r in R.schema_drift_report(spark, folder).collect()] == [("ep-1", 2, 1, ["new"], ["old", "x"])]
