@@ -65,10 +65,11 @@ def type_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields whose non-null values come in more than one JSON kind."""
     x = Extraction(spark, tables_dir, numbers_as_written=True)
     biz = P.business_records(_object_records(x))
-    nodes = _top_level(biz, "biz", [*REC, "elem_pos"]).filter(F.col("kind") != "null")
+    by = ["endpoint_id", F.col("spath").alias("field"), "kind"]
+    kinds = summarize(biz, ["endpoint_id"], by, [F.count(F.lit(1)).alias("n")], col="biz", max_depth=1).filter(F.col("kind") != "null")
     return (
-        nodes.groupBy("endpoint_id", F.col("key").alias("field"))
-        .agg(F.array_sort(F.collect_set("kind")).alias("types"), F.count(F.lit(1)).alias("cells"))
+        kinds.groupBy("endpoint_id", "field")
+        .agg(F.array_sort(F.collect_set("kind")).alias("types"), F.sum("n").alias("cells"))
         .filter(F.size("types") >= 2)
     )
 

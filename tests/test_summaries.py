@@ -55,3 +55,7 @@ def test_field_cardinality(spark, folder, no_walk):
 
 def test_schema_drift(spark, folder, no_walk):
     assert [tuple(r) for r in R.schema_drift_report(spark, folder).collect()] == [("ep-1", 2, 1, ["new"], ["old", "x"])]
+
+
+def test_type_conflicts(spark, folder, no_walk):
+    assert [tuple(r) for r in R.type_conflict_report(spark, folder).collect()] == [("ep-1", "id", ["integer", "string"], 3)]
