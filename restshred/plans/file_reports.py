@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restshred.functions import jsonv
-from restshred.functions.names import quote_identifier
 from restshred.operators import bundle as B
+from restshred.operators.tables import distinct_names
 from restshred.operators.walk import walk
-from restshred.session import materialize, output_root
+from restshred.session import materialize, output_root, scratch_folder, stored
 from restshred.sources import landed as LF
 from restshred.sources.csv_text import csv_cells, csv_values
 from restshred.sources.tables import read_table
@@ -138,12 +140,23 @@ def stale_bundles(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     return B.stale_bundles(B.parse_storage_paths(objs), as_of)
 
 
+BUNDLE_FOLDERS = ["_customer", "_api", "_area", "_table"]
+WRITE_THREADS = 8
+
+
+def bundle_table_folder(root: str, customer: str, api: str, table_name: str) -> str:
+    """Where the typed table of one CSV export lies."""
+    values = zip(BUNDLE_FOLDERS, (customer, api, "total", table_name))
+    # Spark writes these characters of a partition's value as their codes.
+    return "/".join([root, *[f"{c}=" + re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", v) for c, v in values]])
+
+
 def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None = None, out_dir: str | None = None) -> DataFrame:
     """Rebuild stale bundles as typed Parquet tables and publish their manifest last.
 
-    Cells of the chosen groups' CSV files are written once, partitioned by file, so
-    each typed table reads only its own partition. The manifest is written after
-    every table and is what the job returns.
+    Tables with the same columns and types are written by one job, each to its own folder below its customer, API and
+    ``total`` (see ``bundle_table_folder``), so the number of jobs follows from the number of different layouts, not of
+    files. The manifest is written after every table and is what the job returns.
     """
     root = out_dir or f"{output_root(spark)}/bundles"
     stale = stale_bundles(spark, tables_dir, as_of).filter(F.col("rebuild")).select("customer", "api")
@@ -152,36 +165,41 @@ def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None
     files = files.filter((F.size(seg) == 4) & (seg[2] == "endpoints")).withColumn("customer", seg[0]).withColumn("api", seg[1])
     chosen = files.join(stale, ["customer", "api"], "left_semi").select("customer", "api", "path", "table_name", "content")
     keys = ["customer", "api", "path", "table_name"]
-    values = csv_values(chosen, keys)
-    cells_dir = f"{root}/_cells"
-    values.withColumn("file_id", F.sha2("path", 256)).write.mode("overwrite").partitionBy("file_id").parquet(cells_dir)
-    values = spark.read.parquet(cells_dir)
-    header = values.filter(F.col("rec") == 0).select(*keys, "file_id", "col_no", F.col("value").alias("column_name"))
-    body = values.filter(F.col("rec") > 0).join(header.drop("file_id"), [*keys, "col_no"], "left")
-    types = B.narrow_types(body.select(*keys, "column_name", "value"), keys)
-    plan = header.join(types, [*keys, "column_name"], "left").collect()
-    tables: dict[tuple, list] = {}
-    for r in plan:
-        tables.setdefault((r.customer, r.api, r.table_name, r.path, r.file_id), []).append((r.col_no, r.column_name, r.type or "STRING"))
-    manifest = []
-    for (customer, api, table_name, path, file_id), cols in sorted(tables.items()):
-        cols.sort()
-        rows = body.filter(F.col("file_id") == file_id)
-        wide = rows.groupBy("rec").pivot("col_no", [c for c, _, _ in cols]).agg(F.first("value"))
-        typed = wide.select(
-            *[B.typed_value(F.col(quote_identifier(str(c))), t).alias(name or f"_c{c}") for c, name, t in cols]
-        )
-        typed.write.mode("overwrite").parquet(f"{root}/{customer}/{api}/total/{table_name}")
-        manifest.append((customer, api, table_name, path, len(cols)))
-    filled = {(customer, api) for customer, api, *_ in tables}
-    for group in stale.collect():
-        if (group.customer, group.api) not in filled:  # no export is left: the bundle is empty
-            spark.createDataFrame([], "table_name string").write.mode("overwrite").parquet(f"{root}/{group.customer}/{group.api}/total/_tables")
-    counts = body.groupBy("path").agg(F.count_distinct("rec").alias("row_count"))
-    man = spark.createDataFrame(manifest, "customer string, api string, table_name string, path string, column_count int")
-    out = man.join(counts, "path", "left").select(
-        "customer", "api", "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"), "column_count"
-    )
+    values = stored(csv_values(chosen, keys))
+    header = values.filter(F.col("rec") == 0).select(*keys, "col_no", F.col("value").alias("column_name"))
+    body = values.filter(F.col("rec") > 0)
+    types = B.narrow_types(body.join(header, [*keys, "col_no"], "left").select(*keys, "column_name", "value"), keys)
+    column = F.struct("col_no", "column_name", F.coalesce("type", F.lit("STRING")).alias("type"))
+    layouts = header.join(types, [*keys, "column_name"], "left").groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("layout"))
+    records = body.groupBy(*keys, "rec").agg(F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("cells"))
+    counts = body.groupBy(*keys).agg(F.count_distinct("rec").alias("row_count"))
+    tables = stored(layouts.join(counts, keys, "left").fillna(0, "row_count").withColumn("layout_id", F.sha2(F.to_json("layout"), 256)))
+    rows_dir = scratch_folder(spark)
+    records.join(tables.select(*keys, "layout_id"), keys).hint("rebalance", "layout_id").write.partitionBy("layout_id").parquet(rows_dir)
+    rows_schema = "customer string, api string, table_name string, cells map<int,string>, layout_id string"
+
+    def columns(layout: list) -> list[Column]:
+        names = distinct_names([c.column_name or f"_c{c.col_no}" for c in layout], set(BUNDLE_FOLDERS))
+        return [B.typed_value(F.element_at("cells", F.lit(c.col_no)), c.type).alias(name) for c, name in zip(layout, names)]
+
+    def publish(rows: DataFrame, table_name: Column, cells: list[Column]) -> None:
+        folders = [c.alias(name) for c, name in zip((F.col("customer"), F.col("api"), F.lit("total"), table_name), BUNDLE_FOLDERS)]
+        rows.select(*cells, *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*BUNDLE_FOLDERS).parquet(root)
+
+    def write_layout(r) -> None:
+        publish(spark.read.schema(rows_schema).parquet(rows_dir).filter(F.col("layout_id") == r.layout_id), F.col("table_name"), columns(r.layout))
+
+    def write_empty(r) -> None:
+        nothing = spark.createDataFrame([], rows_schema).select(*columns(r.layout))
+        nothing.write.mode("overwrite").parquet(bundle_table_folder(root, r.customer, r.api, r.table_name))
+
+    filled = tables.filter("row_count > 0").groupBy("layout_id").agg(F.first("layout").alias("layout")).collect()
+    with ThreadPoolExecutor(WRITE_THREADS) as pool:
+        list(pool.map(write_layout, filled))
+        list(pool.map(write_empty, tables.filter("row_count = 0").collect()))
+    # A group without any export gets an empty bundle.
+    publish(stale.join(tables, ["customer", "api"], "left_anti"), F.lit("_tables"), [F.lit(0).alias("tables")])
+    out = tables.select("customer", "api", "table_name", F.col("row_count").cast("long").alias("row_count"), F.size("layout").alias("column_count"))
     out.write.mode("overwrite").parquet(f"{root}/_manifest")
     return spark.read.parquet(f"{root}/_manifest")
 
