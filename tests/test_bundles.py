@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from restshred.plans.file_reports import bundle_table_folder, publish_bundle
+import pytest
+
+from restshred.plans.file_reports import bundle_refresh_run, bundle_table_folder, publish_bundle
 
 AT = datetime(2026, 7, 1)
 
 
-def test_each_export_becomes_a_typed_table(spark, tmp_path):
+@pytest.mark.parametrize("job", [publish_bundle, bundle_refresh_run])
+def test_each_export_becomes_a_typed_table(spark, tmp_path, job):
     # Two exports share a layout, one has a header only, and the group b/x has no export left.
     csv = {"a/x/endpoints/T.csv": "n,s\n1,p\n2,\n", "a/y/endpoints/T.csv": "n,s\n3,q\n", "a/y/endpoints/E:1.csv": "n,_table\n"}
     spark.createDataFrame([(p, c, AT) for p, c in csv.items()], "path string, content string, modified_at timestamp").write.parquet(f"{tmp_path}/csv_exports.parquet")
     keys = [(k, 1, AT) for k in [*csv, "b/x/endpoints/GONE.csv"]]
     spark.createDataFrame(keys, "key string, size_bytes bigint, modified_at timestamp").write.parquet(f"{tmp_path}/storage_objects.parquet")
     root = f"{tmp_path}/out"
-    found = {tuple(r) for r in publish_bundle(spark, str(tmp_path), out_dir=root).collect()}
+    found = {tuple(r) for r in job(spark, str(tmp_path), out_dir=root).collect()}
     assert found == {("a", "x", "T", 2, 2), ("a", "y", "T", 1, 2), ("a", "y", "E:1", 0, 2)}
     read = lambda *name: spark.read.parquet(bundle_table_folder(root, *name))
     assert sorted(map(tuple, read("a", "x", "T").collect())) == [(1, "p"), (2, None)]
