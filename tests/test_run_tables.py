@@ -6,7 +6,7 @@ import pytest
 from recorded import config, page, run, write_tables
 
 from restshred.operators import walk as W
-from restshred.plans import shred_reports
+from restshred.plans import load_jobs, shred_reports
 
 
 @pytest.fixture()
@@ -21,3 +21,8 @@ def folder(spark, tmp_path, monkeypatch):
 
 def test_stale_tables(spark, folder):
     assert [tuple(r) for r in shred_reports.stale_table_sweep(spark, folder).collect()] == [("ep-1", "CO_A", 1)]
+
+
+def test_audit_counts(spark, folder):
+    rows = load_jobs.load_audit(spark, folder).filter("event = 'rows_written'").collect()
+    assert {(r.run_id, r.table_name, r.records) for r in rows} == {(1, "CO", 2), (1, "CO_A", 2), (2, "CO", 1)}
