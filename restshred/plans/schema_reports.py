@@ -141,10 +141,9 @@ def identified_records(x: Extraction, complete_only: bool = True) -> DataFrame:
     biz = P.business_records(recs)
     biz = join_small(biz, x.endpoint_names, "endpoint_id", "left")
     field = P.record_id_field(F.col("endpoint_path"))
-    idv = F.element_at(jsonv.as_object(F.col("biz")), field)
-    t = jsonv.variant_type(idv)
-    text = jsonv.scalar_text(idv, t)
-    return biz.withColumn("record_id", text)
+    value = F.coalesce(*[F.when(field == name, F.try_variant_get("biz", F.lit(jsonv.key_path(name)), "variant")) for _, name in P.RECORD_ID_FIELDS])
+    text = F.transform(F.array(value), lambda v: jsonv.scalar_text(v, jsonv.variant_type(v)))
+    return biz.withColumn("record_id", F.get(text, F.lit(0)))
 
 
 def approx_distinct_record_ids(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
