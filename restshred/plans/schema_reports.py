@@ -14,7 +14,7 @@ from restshred.operators.joins import join_small
 from restshred.operators.paging import prefix_sums
 from restshred.operators.walk import summarize, walk
 from restshred.plans.context import Extraction
-from restshred.session import output_root
+from restshred.session import output_root, stored
 
 REC = ["endpoint_id", "request_id", "pos"]
 
@@ -162,7 +162,9 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     current table is rewritten by id, so re-applying runs changes nothing.
     """
     x = Extraction(spark, tables_dir, numbers_as_written=True)
-    ids = identified_records(x)
+    record = F.when(F.col("record_id").isNull(), jsonv.json_text(F.col("biz"))).alias("record")
+    # The pages are parsed once for both tables.
+    ids = stored(identified_records(x).select(*REC, "elem_pos", "run_id", "started_at", "page_no", "record_id", record))
     order = F.struct("started_at", "run_id", "page_no", "pos", F.coalesce("elem_pos", F.lit(-1)))
     winner = F.struct("run_id", "request_id", "pos", "elem_pos")
     current = ids.filter(F.col("record_id").isNotNull()).groupBy("endpoint_id", "record_id").agg(
@@ -170,7 +172,7 @@ def merge_latest_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     ).select("endpoint_id", "record_id", "w.run_id", "w.request_id", F.col("w.pos").cast("long").alias("pos"), "w.elem_pos")
     root = out_dir or output_root(spark)
     ids.filter(F.col("record_id").isNull()).select(
-        "endpoint_id", "run_id", "request_id", "pos", "elem_pos", jsonv.json_text(F.col("biz")).alias("record")
+        "endpoint_id", "run_id", "request_id", "pos", "elem_pos", "record"
     ).write.mode("overwrite").parquet(f"{root}/quarantine/records_without_id")
     current.write.mode("overwrite").partitionBy("endpoint_id").parquet(f"{root}/current_records")
     return spark.read.parquet(f"{root}/current_records").select(
