@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from restshred.functions import jsonv
 from restshred.functions.names import KEY_BRACKET, KEY_DOT
 from restshred.operators.tables import distinct_names
-from restshred.operators.walk import walk
+from restshred.operators.walk import summarize
 
 JSON_TEXT = "JSON"
 NESTED = "NESTED"
@@ -27,10 +27,10 @@ def profile(records: DataFrame, table_keys: list[str]) -> DataFrame:
 
     A location is the path with its list positions taken out. Integers beyond 64 bits count as numbers.
     """
-    nodes = walk(records.select(*table_keys, "rec"), table_keys).filter(F.col("kind") != "null")
-    fits = (F.col("kind") != "integer") | F.col("text").try_cast("bigint").isNotNull()
-    location = F.regexp_replace("path", r"\[[0-9]+\]", "[]").alias("location")
-    return nodes.groupBy(*table_keys, location, F.when(fits, F.col("kind")).otherwise("number").alias("kind")).agg(F.count("*").alias("filled"))
+    too_long = (F.col("kind") == "integer") & F.col("text").try_cast("bigint").isNull()
+    kind = F.when(too_long, "number").otherwise(F.col("kind")).alias("kind")
+    groups = summarize(records, table_keys, [*table_keys, "location", kind], [F.count("*").alias("filled")])
+    return groups.filter(F.col("kind") != "null")
 
 
 def _type(kinds: Column) -> Column:
