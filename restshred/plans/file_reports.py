@@ -142,6 +142,8 @@ def stale_bundles(spark: SparkSession, tables_dir: str, as_of: datetime | None =
 
 BUNDLE_FOLDERS = ["_customer", "_api", "_area", "_table"]
 WRITE_THREADS = 8
+# Making a table's folder and file takes longer than writing its few rows, so that many tables at most fall to one task.
+TABLES_PER_TASK = 16
 
 
 def bundle_table_folder(root: str, customer: str, api: str, table_name: str) -> str:
@@ -156,7 +158,7 @@ def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None
 
     Tables with the same columns and types are written by one job, each to its own folder below its customer, API and
     ``total`` (see ``bundle_table_folder``), so the number of jobs follows from the number of different layouts, not of
-    files. The manifest is written after every table and is what the job returns.
+    files. The tables of a layout are dealt out to tasks. The manifest is written after every table and is what the job returns.
     """
     root = out_dir or f"{output_root(spark)}/bundles"
     stale = stale_bundles(spark, tables_dir, as_of).filter(F.col("rebuild")).select("customer", "api")
@@ -176,7 +178,7 @@ def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None
     tables = stored(layouts.join(counts, keys, "left").fillna(0, "row_count").withColumn("layout_id", F.sha2(F.to_json("layout"), 256)))
     rows_dir = scratch_folder(spark)
     records.join(tables.select(*keys, "layout_id"), keys).hint("rebalance", "layout_id").write.partitionBy("layout_id").parquet(rows_dir)
-    rows_schema = "customer string, api string, table_name string, cells map<int,string>, layout_id string"
+    rows_schema = "customer string, api string, table_name string, cells map<int,string>"
 
     def columns(layout: list) -> list[Column]:
         names = distinct_names([c.column_name or f"_c{c.col_no}" for c in layout], set(BUNDLE_FOLDERS))
@@ -187,15 +189,18 @@ def publish_bundle(spark: SparkSession, tables_dir: str, as_of: datetime | None
         rows.select(*cells, *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*BUNDLE_FOLDERS).parquet(root)
 
     def write_layout(r) -> None:
-        publish(spark.read.schema(rows_schema).parquet(rows_dir).filter(F.col("layout_id") == r.layout_id), F.col("table_name"), columns(r.layout))
+        rows = spark.read.schema(rows_schema).parquet(f"{rows_dir}/layout_id={r.layout_id}")
+        if r.tables > TABLES_PER_TASK:
+            rows = rows.repartition(-(-r.tables // TABLES_PER_TASK), "customer", "api", "table_name")
+        publish(rows, F.col("table_name"), columns(r.layout))
 
     def write_empty(r) -> None:
         nothing = spark.createDataFrame([], rows_schema).select(*columns(r.layout))
         nothing.write.mode("overwrite").parquet(bundle_table_folder(root, r.customer, r.api, r.table_name))
 
-    filled = tables.filter("row_count > 0").groupBy("layout_id").agg(F.first("layout").alias("layout")).collect()
+    filled = tables.filter("row_count > 0").groupBy("layout_id").agg(F.first("layout").alias("layout"), F.count(F.lit(1)).alias("tables"))
     with ThreadPoolExecutor(WRITE_THREADS) as pool:
-        list(pool.map(write_layout, filled))
+        list(pool.map(write_layout, filled.orderBy(F.desc("tables")).collect()))
         list(pool.map(write_empty, tables.filter("row_count = 0").collect()))
     # A group without any export gets an empty bundle.
     publish(stale.join(tables, ["customer", "api"], "left_anti"), F.lit("_tables"), [F.lit(0).alias("tables")])

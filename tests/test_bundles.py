@@ -25,3 +25,14 @@ def test_each_export_becomes_a_typed_table(spark, tmp_path, job):
     assert sorted(map(tuple, read("a", "x", "T").collect())) == [(1, "p"), (2, None)]
     assert [tuple(r) for r in read("a", "y", "T").collect()] == [(3, "q")]
     assert read("a", "y", "E:1").columns == ["n", "_table_2"] and read("b", "x", "_tables").first().tables == 0
+
+
+def test_tables_of_one_layout_are_written_by_several_tasks(spark, tmp_path):
+    paths = [f"c{i}/x/endpoints/T.csv" for i in range(40)]
+    spark.createDataFrame([(p, f"n\n{i}\n", AT) for i, p in enumerate(paths)], "path string, content string, modified_at timestamp").write.parquet(f"{tmp_path}/csv_exports.parquet")
+    spark.createDataFrame([(p, 1, AT) for p in paths], "key string, size_bytes bigint, modified_at timestamp").write.parquet(f"{tmp_path}/storage_objects.parquet")
+    assert bundle_refresh_run(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 40
+    tables = spark.read.parquet(f"{tmp_path}/out/_customer=*/_api=x/_area=total/_table=T")
+    files = [f.rsplit("/", 1)[1] for f in tables.inputFiles()]
+    assert sorted(r.n for r in tables.collect()) == list(range(40))
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
